@@ -504,3 +504,29 @@ SELECT (SELECT CAST(count(DISTINCT label_norm) AS BIGINT) FROM x) AS distinct_la
           ON c.label_norm = f.label_norm
         WHERE c.n_total_releases IS NOT NULL AND c.n_total_releases <> f.n) AS mismatches
 """
+
+
+TOP_ALIAS_ORPHANS_SQL = """
+WITH o AS (
+  SELECT * FROM artist_aliases a
+  WHERE a.alias_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM artists r WHERE r.artist_id = a.alias_id)
+),
+top AS (SELECT alias_id, count(*) AS n FROM o GROUP BY alias_id ORDER BY n DESC, alias_id LIMIT 25)
+SELECT t.alias_id, CAST(t.n AS BIGINT) AS n_rows,
+       (SELECT CASE WHEN count(*) > 0 THEN list_sort(list(DISTINCT alias_name)) END
+        FROM o WHERE o.alias_id = t.alias_id AND alias_name IS NOT NULL) AS alias_names_sample,
+       (SELECT list_sort(list(DISTINCT artist_id)) ||
+               CASE WHEN bool_or(artist_id IS NULL) THEN [NULL::BIGINT] ELSE []::BIGINT[] END
+        FROM o WHERE o.alias_id = t.alias_id) AS artist_ids_sample
+FROM top t
+"""
+
+ARTISTS_BLANK_NAME_ROWS_SQL = f"""
+SELECT artist_id, name FROM artists WHERE {q.blank('name')}
+ORDER BY artist_id NULLS FIRST, name NULLS FIRST LIMIT 50
+"""
+
+LABELS_WITH_PARENT_PREVIEW_SQL = """
+SELECT label_id, name, parent_label_id, parent_label_name FROM record_labels WHERE parent_label_id IS NOT NULL
+ORDER BY label_id NULLS FIRST, name NULLS FIRST, parent_label_id NULLS FIRST, parent_label_name NULLS FIRST LIMIT 25
+"""

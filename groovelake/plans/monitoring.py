@@ -156,3 +156,10 @@ def master_size_quantiles(spark: SparkSession, run_dir: str, qs=(0.5, 0.9, 0.99,
         .agg(F.count_distinct("release_id").alias("n"))
     )
     return K.quantiles(sizes, "n", qs, names=("q", "releases_per_master"))
+
+
+APPROX_LABEL_HEAVY_HITTERS_SQL = f"""
+SELECT label_norm, count(*) / (SELECT count(*) FROM ({W.RELEASE_LABELS_SQL})) AS share
+FROM ({W.RELEASE_LABELS_SQL}) GROUP BY label_norm
+HAVING count(*) / (SELECT count(*) FROM ({W.RELEASE_LABELS_SQL})) >= 0.01
+"""
