@@ -515,7 +515,7 @@ top AS (SELECT alias_id, count(*) AS n FROM o GROUP BY alias_id ORDER BY n DESC,
 SELECT t.alias_id, CAST(t.n AS BIGINT) AS n_rows,
        (SELECT CASE WHEN count(*) > 0 THEN list_sort(list(DISTINCT alias_name)) END
         FROM o WHERE o.alias_id = t.alias_id AND alias_name IS NOT NULL) AS alias_names_sample,
-       (SELECT list_sort(list(DISTINCT artist_id)) ||
+       (SELECT coalesce(list_sort(list(DISTINCT artist_id) FILTER (WHERE artist_id IS NOT NULL)), []) ||
                CASE WHEN bool_or(artist_id IS NULL) THEN [NULL::BIGINT] ELSE []::BIGINT[] END
         FROM o WHERE o.alias_id = t.alias_id) AS artist_ids_sample
 FROM top t
