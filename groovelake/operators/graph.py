@@ -67,10 +67,13 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200
         .select(F.greatest("_a", "_b").alias(_BIG), F.least("_a", "_b").alias(_SMALL))
         .distinct()
     )
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _checkpoint(_small_star(_large_star(current)))
-        unchanged = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
-        current = nxt
+        nxt_size = nxt.count()
+        # Both edge sets are distinct, so equal sizes and no new edge mean equal sets.
+        unchanged = nxt_size == size and nxt.join(current, [_BIG, _SMALL], "left_anti").isEmpty()
+        current, size = nxt, nxt_size
         if unchanged:
             break
     else:

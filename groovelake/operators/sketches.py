@@ -1,6 +1,6 @@
 """Fast estimates for monitoring: distinct counts, heavy hitters and quantiles.
 
-All three are single-pass aggregates with bounded state per task: HyperLogLog++ registers,
+All three are single-pass aggregates with bounded state per task: HyperLogLog sketches,
 per-value counters merged map-side, and Greenwald-Khanna quantile summaries.
 """
 
@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01, name: str = "approx_distinct") -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values (relative standard deviation ``rsd``)."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+def approx_distinct(df: DataFrame, col: str, lg_k: int = 14, name: str = "approx_distinct") -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL values.
+
+    Uses the DataSketches HLL sketch with 2^lg_k buckets (relative standard error about
+    1.04 / 2^(lg_k/2), 0.8% at the default). Each task builds a sketch of a few kilobytes and
+    the driver merges one sketch per task.
+    """
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias(name))
 
 
 def heavy_hitters(df: DataFrame, col: str, min_share: float, names=("value", "share")) -> DataFrame:

@@ -132,11 +132,11 @@ COLUMN_BLANK_PROFILE_SQL = "\nUNION ALL\n".join(
 
 # ---- growth monitoring -------------------------------------------------------------------
 
-def approx_distinct_ids(spark: SparkSession, run_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct keys per entity table (about 1% standard error)."""
+def approx_distinct_ids(spark: SparkSession, run_dir: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct keys per entity table (about 0.8% standard error)."""
     cat = Catalogue(spark, run_dir)
     return _union([
-        K.approx_distinct(cat.table(t), k, rsd).select(F.lit(t).alias("table_name"), "approx_distinct")
+        K.approx_distinct(cat.table(t), k, lg_k).select(F.lit(t).alias("table_name"), "approx_distinct")
         for t, k in ENTITY_KEYS.items()
     ])
 
