@@ -1,9 +1,10 @@
 """Comparing two runs of a table key by key, as bags of full rows.
 
 Duplicate keys occur in both runs, so rows are never paired one to one. Instead both runs are
-unioned with a side marker and grouped by every column - grouping treats NULL as equal to
-NULL - which yields each distinct row with its multiplicity in the old and new run in a single
-shuffle. A second aggregation per key then decides the key's status. Partial aggregation on
+unioned with a side marker and grouped by key and row fingerprint (a 128-bit hash of every
+column and of which columns are NULL, see ``operators.fingerprint``), which yields each distinct
+row with its multiplicity in the old and new run in a single shuffle that moves 16 bytes per row
+instead of the row. A second aggregation per key then decides the key's status. Partial aggregation on
 each task keeps a hot key from concentrating raw rows in one task.
 """
 
@@ -12,16 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groovelake.operators.fingerprint import fingerprint
+
 STATUSES = ("added", "removed", "changed", "unchanged")
 
 
 def key_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per key value (NULL is one key): key, status, old_rows, new_rows."""
     cols = old.columns
-    tagged = old.select(*cols, F.lit(1).alias("_o"), F.lit(0).alias("_w")).unionByName(
-        new.select(*new.select(*cols).columns, F.lit(0).alias("_o"), F.lit(1).alias("_w"))
+    new = new.select(*cols)
+    tagged = old.select(key, fingerprint(old).alias("_fp"), F.lit(1).alias("_o"), F.lit(0).alias("_w")).unionByName(
+        new.select(key, fingerprint(new).alias("_fp"), F.lit(0).alias("_o"), F.lit(1).alias("_w"))
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_o").alias("_no"), F.sum("_w").alias("_nw"))
+    per_row = tagged.groupBy(key, "_fp").agg(F.sum("_o").alias("_no"), F.sum("_w").alias("_nw"))
     per_key = per_row.groupBy(key).agg(
         F.sum("_no").cast("bigint").alias("old_rows"),
         F.sum("_nw").cast("bigint").alias("new_rows"),

@@ -21,6 +21,7 @@ from groovelake.functions.text import (
     year_of_released,
 )
 from groovelake.operators import graph as G
+from groovelake.operators.fingerprint import distinct_rows
 from groovelake.plans import sql_text as q
 from groovelake.plans import warehouse as W
 from groovelake.sources.catalog import Catalogue
@@ -194,8 +195,10 @@ GROUP BY ALL
 """
 
 
-def _distinct_releases(releases: DataFrame) -> DataFrame:
-    return releases.where(F.col("release_id").isNotNull()).distinct()
+def _distinct_releases(releases: DataFrame, keep) -> DataFrame:
+    """Distinct full releases rows with a release id, projected onto the columns a job needs;
+    only those columns and a row fingerprint are shuffled, not the whole row."""
+    return distinct_rows(releases.where(F.col("release_id").isNotNull()), keep)
 
 
 def format_unit_totals(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -204,7 +207,7 @@ def format_unit_totals(spark: SparkSession, run_dir: str) -> DataFrame:
     Only positions present in both lists pair up; a quantity that is not a whole number adds
     nothing to the units but its format still counts the release.
     """
-    rows = _distinct_releases(Catalogue(spark, run_dir).releases).select(
+    rows = _distinct_releases(Catalogue(spark, run_dir).releases, ["release_id", "formats", "format_qtys"]).select(
         "release_id", F.split("formats", ", ").alias("_f"), F.split("format_qtys", ", ").alias("_q")
     )
     paired = rows.select(
@@ -267,7 +270,7 @@ FROM releases WHERE master_id IS NOT NULL GROUP BY master_id
 
 def release_credit_roles(spark: SparkSession, run_dir: str) -> DataFrame:
     """Credits and releases per role, from 'Role: Name' items of the flattened credits."""
-    rows = _distinct_releases(Catalogue(spark, run_dir).releases).select(
+    rows = _distinct_releases(Catalogue(spark, run_dir).releases, ["release_id", "credits_flat"]).select(
         "release_id", F.explode(F.split("credits_flat", "; ")).alias("_item")
     )
     cut = F.instr("_item", ": ")

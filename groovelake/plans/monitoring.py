@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from groovelake.operators import integrity as I
+from groovelake.operators.fingerprint import distinct_row_count
 from groovelake.operators import profile as P
 from groovelake.operators import sketches as K
 from groovelake.plans import sql_text as q
@@ -71,7 +72,7 @@ def entity_duplicate_keys(spark: SparkSession, run_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("_groups"),
             F.max(F.when(n > 1, n)).alias("max_repeat"),
         )
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+        distinct_rows = distinct_row_count(df, "_distinct")
         frames.append(groups.crossJoin(distinct_rows).select(
             F.lit(table).alias("table_name"), "duplicate_keys",
             (F.col("_rows") - F.col("_groups")).alias("surplus_rows"), "max_repeat",

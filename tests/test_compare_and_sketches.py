@@ -63,3 +63,13 @@ def test_heavy_hitters_threshold(spark):
     from groovelake.operators.sketches import heavy_hitters
     got = {r["value"]: r["share"] for r in heavy_hitters(df, "label_norm", 0.01).collect()}
     assert got == {"a": 0.25, "b": 0.01}
+
+
+def test_fingerprints_tell_null_positions_apart(spark):
+    from groovelake.operators.fingerprint import distinct_row_count, distinct_rows
+    df = spark.createDataFrame(
+        [(1, None, "a"), (1, "a", None), (1, None, "a"), (None, None, None), (None, None, None), (1, "", "a")],
+        "k bigint, x string, y string")
+    assert distinct_row_count(df).first()[0] == df.distinct().count() == 4
+    got = sorted(r[0] for r in distinct_rows(df, ["k"]).collect() if r[0] is not None)
+    assert got == [1, 1, 1]
