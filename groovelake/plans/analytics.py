@@ -479,3 +479,61 @@ WITH p AS (SELECT DISTINCT artist_id, alias_id FROM artist_aliases
 SELECT artist_id, alias_id FROM p
 WHERE NOT EXISTS (SELECT 1 FROM p r WHERE r.artist_id = p.alias_id AND r.alias_id = p.artist_id)
 """
+
+
+# ---- month-over-month label catalogues and main-release consistency ---------------------
+
+def label_catalog_growth(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Per normalised label: distinct releases in the previous and current runs, and how many
+    release ids joined or left its catalogue between them.
+
+    Both runs are reduced to distinct (label, release) pairs, joined on the pair with a full
+    outer join (one shuffle on the pair, no hot key since every pair is distinct) and counted
+    per label with partial aggregation.
+    """
+    cat = Catalogue(spark, run_dir)
+
+    def pairs(releases: DataFrame, flag: str) -> DataFrame:
+        bridge = W.build_release_labels(releases)
+        return bridge.select("label_norm", "release_id").distinct().withColumn(flag, F.lit(True))
+
+    both = pairs(cat.releases_prev, "_old").join(pairs(cat.releases, "_new"), ["label_norm", "release_id"], "full_outer")
+    old, new = F.coalesce("_old", F.lit(False)), F.coalesce("_new", F.lit(False))
+    return both.groupBy("label_norm").agg(
+        F.count_if(old).alias("n_prev"), F.count_if(new).alias("n_curr"),
+        F.count_if(new & ~old).alias("n_joined"), F.count_if(old & ~new).alias("n_left"),
+    )
+
+
+LABEL_CATALOG_GROWTH_SQL = f"""
+WITH o AS (SELECT DISTINCT label_norm, release_id FROM ({W.RELEASE_LABELS_SQL.replace('FROM releases', 'FROM releases_prev')})),
+n AS (SELECT DISTINCT label_norm, release_id FROM ({W.RELEASE_LABELS_SQL}))
+SELECT label_norm,
+       CAST(count(*) FILTER (WHERE in_old) AS BIGINT) AS n_prev, CAST(count(*) FILTER (WHERE in_new) AS BIGINT) AS n_curr,
+       CAST(count(*) FILTER (WHERE in_new AND NOT in_old) AS BIGINT) AS n_joined,
+       CAST(count(*) FILTER (WHERE in_old AND NOT in_new) AS BIGINT) AS n_left
+FROM (
+  SELECT coalesce(o.label_norm, n.label_norm) AS label_norm, o.label_norm IS NOT NULL AS in_old,
+         n.label_norm IS NOT NULL AS in_new
+  FROM o FULL OUTER JOIN n ON o.label_norm = n.label_norm AND o.release_id = n.release_id
+) GROUP BY label_norm
+"""
+
+
+def main_release_master_mismatch(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Masters whose main release belongs to another master: distinct (master, main release,
+    the release's own master id) triples where the release carries a different master id."""
+    cat = Catalogue(spark, run_dir)
+    masters = cat.masters.where(F.col("master_id").isNotNull() & F.col("main_release_id").isNotNull()).select(
+        "master_id", "main_release_id").distinct()
+    owners = cat.releases.where(F.col("release_id").isNotNull() & F.col("master_id").isNotNull()).select(
+        F.col("release_id").alias("main_release_id"), F.col("master_id").alias("release_master_id")).distinct()
+    return masters.join(owners, "main_release_id").where(F.col("release_master_id") != F.col("master_id")).select(
+        "master_id", "main_release_id", "release_master_id")
+
+
+MAIN_RELEASE_MASTER_MISMATCH_SQL = """
+SELECT DISTINCT m.master_id, m.main_release_id, r.master_id AS release_master_id
+FROM masters m JOIN releases r ON r.release_id = m.main_release_id
+WHERE m.master_id IS NOT NULL AND r.master_id IS NOT NULL AND r.master_id <> m.master_id
+"""
