@@ -27,6 +27,16 @@ TYPED_SCHEMA = (
 QUARANTINE_SCHEMA = "record_no bigint, source_file string, received_at timestamp_ntz"
 
 
+def _spread(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound: when the feed arrives in fewer splits than there are task slots
+    (a few large dump files), spread its records round-robin so every core parses. A feed that
+    already scans in many splits is left as it is, so no shuffle is added at scale."""
+    slots = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < slots:
+        return raw.repartition(slots)
+    return raw
+
+
 def ingest_feed(spark: SparkSession, raw: DataFrame, out_dir: str) -> str:
     """Parse a feed of raw records into ``releases`` (newest version per id) and ``quarantine``
     tables under ``out_dir``; returns the folder holding them. Idempotent per ``out_dir``."""
@@ -34,7 +44,7 @@ def ingest_feed(spark: SparkSession, raw: DataFrame, out_dir: str) -> str:
     done = committed_attempt(spark, commit_dir)
     if done:
         return done
-    parsed = X.parse_records(raw)
+    parsed = X.parse_records(_spread(spark, raw))
     stage_path = join_path(out_dir, "staging", uuid.uuid4().hex)
     typed = X.typed_releases(parsed)
     stage = parsed.select("_good", "record_no", "source_file", "received_at").where(~F.col("_good")).select(
