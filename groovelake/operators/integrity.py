@@ -76,12 +76,16 @@ def orphan_profile(child: DataFrame, fk, parent: DataFrame, pk,
 
 
 def orphan_rows(child: DataFrame, fk, parent: DataFrame, pk, include_null: bool) -> DataFrame:
-    """The child rows themselves whose key has no parent."""
-    parents = parent_keys(parent, pk)
-    matched = child.join(parents, _col(fk) == F.col(_K), "left_anti")
+    """The child rows themselves whose key has no parent.
+
+    Rows with a NULL key never enter the join: they are orphans (or skipped) by definition, and
+    routing them through the shuffle would pile them all into the one partition NULL hashes to.
+    """
+    present = child.where(_col(fk).isNotNull())
+    missing = present.join(parent_keys(parent, pk), _col(fk) == F.col(_K), "left_anti")
     if include_null:
-        return matched
-    return matched.where(_col(fk).isNotNull())
+        return missing.unionByName(child.where(_col(fk).isNull()))
+    return missing
 
 
 def top_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, name: str, owner: str,

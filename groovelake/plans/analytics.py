@@ -21,6 +21,7 @@ from groovelake.functions.text import (
     year_of_released,
 )
 from groovelake.operators import graph as G
+from groovelake.operators import integrity as I
 from groovelake.operators.fingerprint import distinct_rows
 from groovelake.plans import sql_text as q
 from groovelake.plans import warehouse as W
@@ -405,8 +406,7 @@ def collection_orphans(spark: SparkSession, run_dir: str) -> DataFrame:
     """Collection entries whose release is NULL or missing from the catalogue."""
     cat = Catalogue(spark, run_dir)
     entries = cat.collection_entries.select("instance_id", "release_id", "title")
-    known = cat.releases.select(F.col("release_id").alias("_rid")).where(F.col("_rid").isNotNull())
-    return entries.join(known, entries.release_id == known._rid, "left_anti").distinct()
+    return I.orphan_rows(entries, "release_id", cat.releases, "release_id", include_null=True).distinct()
 
 
 COLLECTION_ORPHANS_SQL = """

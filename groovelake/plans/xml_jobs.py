@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groovelake.operators.integrity import orphan_rows
 from groovelake.schemas import CATALOGUE
 from groovelake.session import fresh_folder, join_path
 from groovelake.sources import release_xml as X
@@ -85,8 +86,7 @@ def release_xml_quarantine(spark: SparkSession, run_dir: str, out_dir: str | Non
 def merge_into_releases(releases: DataFrame, ingested: DataFrame) -> DataFrame:
     """Upsert: drop every releases row whose id was ingested, keep all others as they are
     (repeats and NULL ids included), then add one row per ingested release."""
-    ids = ingested.select(F.col("release_id").alias("_rid"))
-    kept = releases.join(ids, releases.release_id == ids._rid, "left_anti")
+    kept = orphan_rows(releases, "release_id", ingested, "release_id", include_null=True)
     cols = CATALOGUE["releases"].fieldNames()
     added = ingested.select(*[
         F.col(c) if c in ingested.columns and c != "received_at"
