@@ -115,3 +115,17 @@ def test_report_csv_round_trip(spark, scratch_dir):
     assert {r["severity"] for r in direct.collect()} <= {"CRITICAL", "WARN", "INFO"}
     critical = direct.where("severity = 'CRITICAL'").count()
     assert critical == 14
+
+
+def test_written_counts_are_observed_during_the_write(spark, store):
+    cat = Catalogue(spark, data_dir("odd"))
+    store.write_run("obs", {"artists": cat.artists, "releases": cat.releases})
+    assert store.written_counts("obs") == {"artists": cat.artists.count(), "releases": cat.releases.count()}
+
+
+def test_lake_sql_answers_over_a_run(spark):
+    from groovelake.plans.audits import release_master_join_size
+    from groovelake.sources.catalog import lake_sql
+    folder = data_dir("sf0.001")
+    got = lake_sql(spark, folder, "SELECT count(*) AS n FROM releases r JOIN masters m ON r.master_id = m.master_id")
+    assert got.first()["n"] == release_master_join_size(spark, folder).first()[0]
