@@ -63,6 +63,12 @@ def m_non_positive(c) -> Column:
     return F.count_if(c.isNotNull() & (c <= 0))
 
 
+def m_invalid(c, invalid) -> Column:
+    """Non-NULL values for which ``invalid(column)`` holds."""
+    c = _col(c)
+    return F.count_if(c.isNotNull() & invalid(c))
+
+
 def m_any_null(cols) -> Column:
     """Rows where at least one of the columns is NULL; each row counted once."""
     return F.count_if(reduce(lambda a, b: a | b, [_col(c).isNull() for c in cols]))
@@ -97,6 +103,22 @@ def incomplete_edges(df: DataFrame, endpoints, name: str = "edges_with_missing_i
     return fused(df, {name: m_any_null(endpoints)})
 
 
+def presence_profile(df: DataFrame, id_cols=(), text_cols=(), prefix: str = "with_") -> DataFrame:
+    """Rows where optional fields are filled: ids present, text present and not blank.
+
+    A parser that silently drops an optional element shows up here as a count of zero.
+    """
+    metrics = {"rows": m_rows()}
+    metrics.update({f"{prefix}{c}": m_present(c) for c in id_cols})
+    metrics.update({f"{prefix}{c}": m_filled(c) for c in text_cols})
+    return fused(df, metrics)
+
+
+def domain_violations(df: DataFrame, col: str, invalid, name: str | None = None) -> DataFrame:
+    """Non-NULL values for which ``invalid(column)`` holds, such as ids of zero or less."""
+    return fused(df, {name or f"invalid_{col}": m_invalid(col, invalid)})
+
+
 def key_groups(df: DataFrame, keys) -> DataFrame:
     """Row count per key value (NULL forms its own group). Partial aggregation on each task
     collapses a hot key before the shuffle, so a key holding a third of the rows costs no more

@@ -208,10 +208,9 @@ FROM (SELECT label_id, count(*) AS n FROM record_labels GROUP BY label_id)
 
 def label_presence_profile(spark: SparkSession, run_dir: str) -> DataFrame:
     """Labels with a parent and with a non-blank sublabel list."""
-    return P.fused(Catalogue(spark, run_dir).record_labels, {
-        "rows": P.m_rows(), "with_parent": P.m_present("parent_label_id"),
-        "with_sublabels": P.m_filled("sublabel_ids_csv"),
-    })
+    prof = P.presence_profile(Catalogue(spark, run_dir).record_labels, ["parent_label_id"], ["sublabel_ids_csv"])
+    return prof.select("rows", F.col("with_parent_label_id").alias("with_parent"),
+                       F.col("with_sublabel_ids_csv").alias("with_sublabels"))
 
 
 LABEL_PRESENCE_PROFILE_SQL = f"""
@@ -270,7 +269,7 @@ def masters_field_profile(spark: SparkSession, run_dir: str) -> DataFrame:
     return P.fused(Catalogue(spark, run_dir).masters, {
         "empty_titles": P.m_blanks("title"),
         "null_main_release_id": P.m_nulls("main_release_id"),
-        "non_positive_main_release_id": P.m_non_positive("main_release_id"),
+        "non_positive_main_release_id": P.m_invalid("main_release_id", lambda c: c <= 0),
     })
 
 
