@@ -47,17 +47,7 @@ def ingest_feed(spark: SparkSession, raw: DataFrame, out_dir: str) -> str:
         return done
     parsed = X.parse_records(_spread(spark, raw))
     stage_path = join_path(out_dir, "staging", uuid.uuid4().hex)
-    typed = X.typed_releases(parsed)
-    stage = parsed.select("_good", "record_no", "source_file", "received_at").where(~F.col("_good")).select(
-        F.lit(None).cast("bigint").alias("release_id"), F.lit(None).cast("string").alias("title"),
-        F.lit(None).cast("string").alias("artists"), F.lit(None).cast("string").alias("labels"),
-        F.lit(None).cast("string").alias("genres"), F.lit(None).cast("string").alias("styles"),
-        F.lit(None).cast("string").alias("country"), F.lit(None).cast("string").alias("released"),
-        F.lit(None).cast("bigint").alias("master_id"), F.lit(None).cast("string").alias("data_quality"),
-        "received_at", "record_no", F.col("source_file"), F.lit(False).alias("_good"),
-    )
-    good = typed.select("*", F.lit(None).cast("string").alias("source_file"), F.lit(True).alias("_good"))
-    good.unionByName(stage).write.mode("errorifexists").parquet(stage_path)
+    X.typed_columns(parsed, "source_file", "_good").write.mode("errorifexists").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     tables = {
         "releases": X.newest_per_release(staged.where("_good").drop("_good", "source_file")),

@@ -58,9 +58,15 @@ def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
 
 def typed_releases(parsed: DataFrame) -> DataFrame:
     """Typed rows of good records, one per record (repeats and versions still present)."""
+    return typed_columns(parsed.where("_good"))
+
+
+def typed_columns(parsed: DataFrame, *extra: str) -> DataFrame:
+    """The typed release columns of every parsed record (meaningful for good records only),
+    plus ``record_no`` and any extra columns asked for."""
     x = F.col("_x")
     master = F.trim(x["master_id"]["_VALUE"])
-    return parsed.where("_good").select(
+    return parsed.select(
         F.trim(x["_id"]).try_cast("bigint").alias("release_id"),
         x["title"].alias("title"),
         _joined(x["artists"]["artist"]["name"]).alias("artists"),
@@ -73,17 +79,23 @@ def typed_releases(parsed: DataFrame) -> DataFrame:
         x["data_quality"].alias("data_quality"),
         F.col("received_at"),
         F.col("record_no"),
+        *extra,
     )
 
 
-def newest_per_release(typed: DataFrame) -> DataFrame:
-    """One row per release id: the version with the latest received_at, ties by record_no."""
+def newest_versions(typed: DataFrame) -> DataFrame:
+    """One row per release id: the version with the latest received_at, ties by the larger
+    record_no; ``record_no`` is kept so versions from different batches can be merged again."""
     payload = [c for c in TYPED_COLUMNS if c not in ("release_id", "received_at")]
     newest = typed.groupBy("release_id").agg(
         F.max(F.struct("received_at", "record_no", *payload)).alias("_v")
     )
-    return newest.select("release_id", *[F.col(f"_v.{c}").alias(c) for c in payload],
-                         F.col("_v.received_at").alias("received_at")).select(*TYPED_COLUMNS)
+    return newest.select("release_id", "_v.*")
+
+
+def newest_per_release(typed: DataFrame) -> DataFrame:
+    """One row per release id with the typed columns of its newest version."""
+    return newest_versions(typed).select(*TYPED_COLUMNS)
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:

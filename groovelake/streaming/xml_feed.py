@@ -119,11 +119,7 @@ def start_release_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = X.parse_records(batch).persist()
         try:
-            typed = X.typed_releases(parsed)
-            payload = [c for c in X.TYPED_COLUMNS if c not in ("release_id",)] + ["record_no"]
-            newest = typed.groupBy("release_id").agg(F.max(F.struct("received_at", "record_no", *[
-                c for c in payload if c not in ("received_at", "record_no")])).alias("_v"))
-            newest.select("release_id", "_v.*").withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            X.newest_versions(X.typed_releases(parsed)).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
                 .write.mode("append").parquet(join_path(table_dir, "versions"))
             X.quarantined(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
                 .write.mode("append").parquet(join_path(table_dir, "quarantine"))
