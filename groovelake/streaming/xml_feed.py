@@ -9,7 +9,8 @@ final value does not depend on how often the batch is written. The arrival count
 running count of each (day, record) key - update mode re-emits the new total - and readers
 take the largest count per key. The release upsert appends the newest version per release of
 each batch, and readers keep the newest version per release. A batch replayed after a failure
-therefore changes nothing, and nothing is ever deleted or overwritten.
+therefore changes nothing, and nothing is ever deleted or overwritten. ``compact_releases``
+folds the version log into a committed base so reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from groovelake.schemas import CATALOGUE
 from groovelake.session import join_path
 from groovelake.sources import release_xml as X
+from groovelake.sources.snapshots import commit_records, commit_tables
 
 FEED_SCHEMA = CATALOGUE["release_xml"]
 ARRIVALS_SCHEMA = "day date, record_no bigint, n bigint, batch_id bigint"
@@ -120,7 +122,7 @@ def start_release_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
         parsed = X.parse_records(batch).persist()
         try:
             X.newest_versions(X.typed_releases(parsed)).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-                .write.mode("append").parquet(join_path(table_dir, "versions"))
+                .write.mode("append").partitionBy("batch_id").parquet(join_path(table_dir, "versions"))
             X.quarantined(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
                 .write.mode("append").parquet(join_path(table_dir, "quarantine"))
         finally:
@@ -140,8 +142,23 @@ def run_release_upsert(spark: SparkSession, landing_dir: str, table_dir: str, ch
     _run(start_release_upsert(spark, landing_dir, table_dir, checkpoint_dir, max_files_per_trigger), timeout_s)
 
 
+def _latest_compaction(spark: SparkSession, table_dir: str):
+    records = commit_records(spark, join_path(table_dir, "compactions", "*", "_commit"))
+    if records is None:
+        return None
+    return records.orderBy(F.col("run_id").cast("bigint").desc()).first()
+
+
 def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(VERSION_SCHEMA).parquet(join_path(table_dir, "versions"))
+    """The compacted base (if any) plus every version appended after the batches it covers.
+    Versions are partitioned by batch id, so the tail read prunes the covered batches."""
+    log = spark.read.schema(VERSION_SCHEMA).parquet(join_path(table_dir, "versions"))
+    base = _latest_compaction(spark, table_dir)
+    if base is None:
+        return log
+    covered = int(base["run_id"])
+    compacted = spark.read.schema(VERSION_SCHEMA).parquet(join_path(base["attempt"], "releases.parquet"))
+    return compacted.unionByName(log.where(F.col("batch_id") > covered))
 
 
 def current_releases(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -149,6 +166,28 @@ def current_releases(spark: SparkSession, table_dir: str) -> DataFrame:
     return X.newest_per_release(_versions(spark, table_dir).drop("batch_id"))
 
 
+def compact_releases(spark: SparkSession, table_dir: str) -> int | None:
+    """Fold the version log into a new compacted base of one version per release.
+
+    Readers then read the base plus only the batches appended after it, so reading the current
+    table stops growing with the number of micro-batches. The base is committed like a run: a
+    stopped compaction leaves nothing a reader would use. Returns the last batch id covered
+    (None when nothing has been written yet). Safe to run while the stream keeps appending.
+    """
+    versions = _versions(spark, table_dir)
+    covered = versions.agg(F.max("batch_id")).first()[0]
+    if covered is None:
+        return None
+    latest = _latest_compaction(spark, table_dir)
+    if latest is not None and int(latest["run_id"]) >= covered:
+        return int(latest["run_id"])
+    upto = versions.where(F.col("batch_id") <= covered)
+    base = X.newest_versions(upto.drop("batch_id")).withColumn("batch_id", F.lit(covered).cast("bigint"))
+    root = join_path(table_dir, "compactions", f"{covered:012d}")
+    commit_tables(spark, root, {"releases": base}, join_path(root, "_commit"), str(covered))
+    return covered
+
+
 def quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bad records seen by the stream, one row per record number."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(join_path(table_dir, "quarantine")) \
