@@ -161,12 +161,16 @@ def releases_country_decade_rollup(spark: SparkSession, run_dir: str) -> DataFra
     releases = Catalogue(spark, run_dir).releases
     decade = (F.floor(year_of_released("released") / 10) * 10).cast("bigint")
     base = releases.select("country", decade.alias("decade"), "release_id")
-    level = (
-        F.when(F.grouping_id() == 0, "country_decade").when(F.grouping_id() == 1, "country").otherwise("all")
-    )
-    return base.rollup("country", "decade").agg(
+    level = F.when(F.grouping_id() == 0, "country_decade").otherwise("country")
+    grouped = base.groupingSets([["country", "decade"], ["country"]], "country", "decade").agg(
         level.alias("level"), F.count_distinct("release_id").alias("n_releases")
-    ).select("level", "country", "decade", "n_releases")
+    )
+    # A global aggregate always yields its row, so the grand total exists even for no releases.
+    total = base.agg(F.count_distinct("release_id").alias("n_releases")).select(
+        F.lit("all").alias("level"), F.lit(None).cast("string").alias("country"),
+        F.lit(None).cast("bigint").alias("decade"), "n_releases",
+    )
+    return grouped.select("level", "country", "decade", "n_releases").unionByName(total)
 
 
 RELEASES_COUNTRY_DECADE_ROLLUP_SQL = f"""

@@ -15,6 +15,7 @@ folds the version log into a committed base so reads do not grow with the number
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,7 +98,7 @@ def run_daily_arrivals(spark: SparkSession, landing_dir: str, sink_dir: str, che
 def daily_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current result of the arrival counter: rows and distinct records per arrival day."""
     per_record = (
-        spark.read.schema(ARRIVALS_SCHEMA).parquet(sink_dir)
+        _read_sink(spark, sink_dir, ARRIVALS_SCHEMA)
         .groupBy("day", "record_no").agg(F.max("n").alias("n"))
     )
     return per_record.groupBy("day").agg(
@@ -149,10 +150,18 @@ def _latest_compaction(spark: SparkSession, table_dir: str):
     return records.orderBy(F.col("run_id").cast("bigint").desc()).first()
 
 
+def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A sink folder, or no rows when the stream has not committed a batch yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
     """The compacted base (if any) plus every version appended after the batches it covers.
     Versions are partitioned by batch id, so the tail read prunes the covered batches."""
-    log = spark.read.schema(VERSION_SCHEMA).parquet(join_path(table_dir, "versions"))
+    log = _read_sink(spark, join_path(table_dir, "versions"), VERSION_SCHEMA)
     base = _latest_compaction(spark, table_dir)
     if base is None:
         return log
@@ -190,5 +199,5 @@ def compact_releases(spark: SparkSession, table_dir: str) -> int | None:
 
 def quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bad records seen by the stream, one row per record number."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(join_path(table_dir, "quarantine")) \
+    return _read_sink(spark, join_path(table_dir, "quarantine"), QUARANTINE_SCHEMA) \
         .select("record_no", "source_file", "received_at").distinct()

@@ -117,7 +117,7 @@ def test_report_csv_round_trip(spark, scratch_dir):
     assert critical == 14
 
 
-def test_written_counts_are_observed_during_the_write(spark, store):
+def test_commit_records_the_written_row_counts(spark, store):
     cat = Catalogue(spark, data_dir("odd"))
     store.write_run("obs", {"artists": cat.artists, "releases": cat.releases})
     assert store.written_counts("obs") == {"artists": cat.artists.count(), "releases": cat.releases.count()}
