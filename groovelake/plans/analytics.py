@@ -541,3 +541,51 @@ SELECT DISTINCT m.master_id, m.main_release_id, r.master_id AS release_master_id
 FROM masters m JOIN releases r ON r.release_id = m.main_release_id
 WHERE m.master_id IS NOT NULL AND r.master_id IS NOT NULL AND r.master_id <> m.master_id
 """
+
+
+def alias_name_drift(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Alias spellings that no longer match the artist they point at.
+
+    An alias row repeats the name of the artist its alias id names, so a spelling that matches
+    none of that artist's normalised names is stale or mistyped. Alias rows are first reduced
+    to distinct (alias id, normalised spelling) pairs with partial aggregation, so a hot alias
+    id costs one small aggregate instead of a third of the shuffle; only those pairs meet the
+    artists. Blank spellings and artists without a usable name are left to the blank-name
+    audits. ``artist_norm`` is the smallest of the artist's normalised names.
+    """
+    cat = Catalogue(spark, run_dir)
+    spellings = (
+        cat.artist_aliases.where(F.col("alias_id").isNotNull())
+        .select("alias_id", norm("alias_name").alias("alias_norm"), "artist_id")
+        .where(F.length("alias_norm") > 0)
+        .groupBy("alias_id", "alias_norm")
+        .agg(F.count(F.lit(1)).alias("n_alias_rows"), F.count_distinct("artist_id").alias("n_owners"))
+    )
+    names = (
+        cat.artists.where(F.col("artist_id").isNotNull())
+        .select(F.col("artist_id").alias("alias_id"), norm("name").alias("artist_norm"))
+        .where(F.length("artist_norm") > 0)
+        .distinct()
+    )
+    stale = spellings.join(names.withColumnRenamed("artist_norm", "alias_norm"), ["alias_id", "alias_norm"], "left_anti")
+    current = names.groupBy("alias_id").agg(F.min("artist_norm").alias("artist_norm"))
+    return stale.join(current, "alias_id").select("alias_id", "alias_norm", "artist_norm", "n_alias_rows", "n_owners")
+
+
+ALIAS_NAME_DRIFT_SQL = f"""
+WITH p AS (
+  SELECT alias_id, alias_norm, CAST(count(*) AS BIGINT) AS n_alias_rows,
+         CAST(count(DISTINCT artist_id) AS BIGINT) AS n_owners
+  FROM (SELECT alias_id, {q.norm('alias_name')} AS alias_norm, artist_id
+        FROM artist_aliases WHERE alias_id IS NOT NULL)
+  WHERE length(alias_norm) > 0 GROUP BY alias_id, alias_norm
+),
+a AS (
+  SELECT DISTINCT artist_id, artist_norm
+  FROM (SELECT artist_id, {q.norm('name')} AS artist_norm FROM artists WHERE artist_id IS NOT NULL)
+  WHERE length(artist_norm) > 0
+)
+SELECT p.alias_id, p.alias_norm, c.artist_norm, p.n_alias_rows, p.n_owners
+FROM p JOIN (SELECT artist_id, min(artist_norm) AS artist_norm FROM a GROUP BY artist_id) c ON c.artist_id = p.alias_id
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.artist_id = p.alias_id AND a.artist_norm = p.alias_norm)
+"""
