@@ -126,6 +126,32 @@ def key_groups(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def entity_profile(df: DataFrame, key: str, row_flags: dict[str, Column] | None = None,
+                   names=("rows", "null_ids", "distinct_ids", "dup_ids")) -> DataFrame:
+    """Rows, NULL keys, distinct non-NULL keys and non-NULL keys carried by two or more rows,
+    plus a count of rows for each named boolean flag, in one shuffle on the key.
+
+    Counting distinct keys and finding repeated keys both need the rows grouped by key; doing
+    them separately shuffles the table's key column twice. Here rows are grouped by key once
+    (partial aggregation keeps a hot key to one row per task), each flag is summed within its
+    key, and a final one-row aggregate adds up the groups. A NULL flag counts as false.
+    """
+    rows, nulls, distinct, dups = names
+    flags = row_flags or {}
+    k, n = F.col("_k"), F.col("_n")
+    groups = df.groupBy(_col(key).alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.coalesce(flag, F.lit(False))).alias(f"_f{i}") for i, flag in enumerate(flags.values())],
+    )
+    return groups.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(rows),
+        F.coalesce(F.sum(F.when(k.isNull(), n)), F.lit(0)).cast("bigint").alias(nulls),
+        F.count_if(k.isNotNull()).alias(distinct),
+        F.count_if(k.isNotNull() & (n > 1)).alias(dups),
+        *[F.coalesce(F.sum(f"_f{i}"), F.lit(0)).cast("bigint").alias(name) for i, name in enumerate(flags)],
+    )
+
+
 def duplicate_keys(df: DataFrame, keys, name: str = "duplicate_keys") -> DataFrame:
     """Number of key values occurring in more than one row (groups, not surplus rows)."""
     return key_groups(df, keys).agg(F.count_if(F.col("_n") > 1).alias(name))

@@ -110,3 +110,23 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = _one(I.reference_profile(child, "k", parent, "id"))
     b = _one(I.reference_profile(child.repartition(7), "k", parent.repartition(3), "id"))
     assert a == b
+
+
+@pytest.mark.parametrize("case", list(CASES))
+def test_entity_profile_matches_separate_profiles(spark, case):
+    child, _ = _tables(spark, *CASES[case])
+    flags = {"blank_names": F.col("name").isNull() | (F.trim("name") == ""), "big_owner": F.col("owner") > 11}
+    got = _one(P.entity_profile(child, "k", flags))
+    want = _one(P.fused(child, {
+        "rows": P.m_rows(), "null_ids": P.m_nulls("k"), "distinct_ids": P.m_distinct("k"),
+        "blank_names": F.count_if(flags["blank_names"]), "big_owner": F.count_if(flags["big_owner"]),
+    }))
+    want.update(_one(P.duplicate_keys(child.where(F.col("k").isNotNull()), ["k"], name="dup_ids")))
+    assert got == want
+
+
+def test_entity_profile_shuffles_the_key_once(spark):
+    child, _ = _tables(spark, *CASES["mixed"])
+    plan = P.entity_profile(child, "k", {"named": F.col("name").isNotNull()})._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("hashpartitioning(") == 1
