@@ -589,3 +589,37 @@ SELECT p.alias_id, p.alias_norm, c.artist_norm, p.n_alias_rows, p.n_owners
 FROM p JOIN (SELECT artist_id, min(artist_norm) AS artist_norm FROM a GROUP BY artist_id) c ON c.artist_id = p.alias_id
 WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.artist_id = p.alias_id AND a.artist_norm = p.alias_norm)
 """
+
+
+def master_year_consistency(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Masters dated later than the earliest readable release year among their releases.
+
+    A master's year should be the year of its first release; a later year usually means it was
+    entered from a reissue. Releases are reduced to one row per master (earliest year and
+    distinct release count) with partial aggregation before they meet the masters, so a master
+    holding a tenth of all releases costs one small aggregate. One row per distinct (master,
+    year) pair of the masters table, so a repeated master id with two years shows both.
+    """
+    cat = Catalogue(spark, run_dir)
+    firsts = (
+        cat.releases.where(F.col("master_id").isNotNull())
+        .groupBy("master_id")
+        .agg(F.min(year_of_released("released")).alias("first_release_year"),
+             F.count_distinct("release_id").alias("n_releases"))
+    )
+    masters = cat.masters.where(F.col("master_id").isNotNull() & F.col("year").isNotNull()).select(
+        "master_id", F.col("year").alias("master_year")).distinct()
+    return masters.join(firsts, "master_id").where(F.col("master_year") > F.col("first_release_year")).select(
+        "master_id", "master_year", "first_release_year", "n_releases")
+
+
+MASTER_YEAR_CONSISTENCY_SQL = f"""
+WITH r AS (
+  SELECT master_id, min({q.year('released')}) AS first_release_year,
+         CAST(count(DISTINCT release_id) AS BIGINT) AS n_releases
+  FROM releases WHERE master_id IS NOT NULL GROUP BY master_id
+)
+SELECT DISTINCT m.master_id, m.year AS master_year, r.first_release_year, r.n_releases
+FROM masters m JOIN r ON r.master_id = m.master_id
+WHERE m.year > r.first_release_year
+"""
