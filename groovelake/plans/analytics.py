@@ -547,11 +547,12 @@ def alias_name_drift(spark: SparkSession, run_dir: str) -> DataFrame:
     """Alias spellings that no longer match the artist they point at.
 
     An alias row repeats the name of the artist its alias id names, so a spelling that matches
-    none of that artist's normalised names is stale or mistyped. Alias rows are first reduced
-    to distinct (alias id, normalised spelling) pairs with partial aggregation, so a hot alias
-    id costs one small aggregate instead of a third of the shuffle; only those pairs meet the
-    artists. Blank spellings and artists without a usable name are left to the blank-name
-    audits. ``artist_norm`` is the smallest of the artist's normalised names.
+    none of that artist's normalised names is stale or mistyped. The spellings are counted per
+    (alias id, normalised spelling) with partial aggregation; Catalyst applies the anti join
+    against the artists' (id, normalised name) pairs before that aggregation, which keys the
+    join on the spelling too, so one hot alias id with many spellings does not land in one
+    task. Blank spellings and artists without a usable name are left to the blank-name audits.
+    ``artist_norm`` is the smallest of the artist's normalised names.
     """
     cat = Catalogue(spark, run_dir)
     spellings = (
