@@ -624,3 +624,50 @@ SELECT DISTINCT m.master_id, m.year AS master_year, r.first_release_year, r.n_re
 FROM masters m JOIN r ON r.master_id = m.master_id
 WHERE m.year > r.first_release_year
 """
+
+
+def catalog_number_conflicts(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Catalogue numbers that one label gave to releases of two or more different masters.
+
+    A release lists its labels and their catalogue numbers as two ', '-separated lists that
+    pair by position; releases whose lists differ in length cannot be paired and are left out.
+    Label names and catalogue numbers are compared normalised (``norm``), blank ones skipped.
+    One row per (label, catalogue number) carried by two or more distinct release ids that
+    belong to two or more distinct masters: the same number on different works is usually a
+    typing error. Both distinct counts go through Spark's expand-based distinct aggregation,
+    keyed on the pair and the id, so the label on a tenth of all releases spreads over its many
+    catalogue numbers.
+    """
+    releases = Catalogue(spark, run_dir).releases
+    lists = releases.where(
+        F.col("release_id").isNotNull() & F.col("labels").isNotNull() & F.col("label_catnos").isNotNull()
+    ).select("release_id", "master_id", F.split("labels", ", ").alias("_l"), F.split("label_catnos", ", ").alias("_c"))
+    pairs = (
+        lists.where(F.size("_l") == F.size("_c"))
+        .select("release_id", "master_id", "_c", F.posexplode("_l").alias("_pos", "_label"))
+        .select("release_id", "master_id", norm("_label").alias("label_norm"),
+                norm(F.element_at("_c", F.col("_pos") + 1)).alias("catno_norm"))
+        .where((F.length("label_norm") > 0) & (F.length("catno_norm") > 0))
+    )
+    return (
+        pairs.groupBy("label_norm", "catno_norm")
+        .agg(F.count_distinct("release_id").alias("n_releases"), F.count_distinct("master_id").alias("n_masters"))
+        .where((F.col("n_releases") >= 2) & (F.col("n_masters") >= 2))
+    )
+
+
+CATALOG_NUMBER_CONFLICTS_SQL = f"""
+WITH r AS (
+  SELECT release_id, master_id, string_split(labels, ', ') AS l, string_split(label_catnos, ', ') AS c
+  FROM releases
+  WHERE release_id IS NOT NULL AND labels IS NOT NULL AND label_catnos IS NOT NULL
+    AND len(string_split(labels, ', ')) = len(string_split(label_catnos, ', '))
+),
+p AS (SELECT release_id, master_id, unnest(l) AS li, unnest(c) AS ci FROM r),
+n AS (SELECT release_id, master_id, {q.norm('li')} AS label_norm, {q.norm('ci')} AS catno_norm FROM p)
+SELECT label_norm, catno_norm, CAST(count(DISTINCT release_id) AS BIGINT) AS n_releases,
+       CAST(count(DISTINCT master_id) AS BIGINT) AS n_masters
+FROM n WHERE length(label_norm) > 0 AND length(catno_norm) > 0
+GROUP BY label_norm, catno_norm
+HAVING count(DISTINCT release_id) >= 2 AND count(DISTINCT master_id) >= 2
+"""
