@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 from unicodedata import is_normalized
 
@@ -99,6 +100,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 def plan_sequences(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[tuple[int, list]]:
     """Cut and pack documents of the given token counts.
 
@@ -199,7 +206,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, tiers: Sequence[int] =
         raise ValueError("tiers must be powers of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         next_sequence = next_step = TaskContext.get().partitionId() << 33
         pool: list[tuple] = []
 
