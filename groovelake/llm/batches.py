@@ -61,3 +61,9 @@ def sampled(df: DataFrame, key: str, rows: int, total: int) -> DataFrame:
     if total <= rows:
         return df
     return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 32)) < int(rows / total * (1 << 32)))
+
+
+def grouped_order(group: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The order by group, then value. Groups are row numbers of a slice, which fit 16 bits, so numpy sorts them by radix."""
+    order = np.argsort(value)
+    return order[np.argsort(group[order].astype(np.uint16), kind="stable")]

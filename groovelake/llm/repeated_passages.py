@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from groovelake.llm.batches import read_table, slices
+from groovelake.llm.batches import grouped_order, read_table, slices
 
 WINDOW = 20
 REACH = 4  # words on either side of a boundary that make its name; two would decide its level
@@ -104,7 +104,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 # Neighbouring windows share a boundary. A name counts for each of its places, up to twice a text.
                 at = np.unique(own.places, return_index=True)[1]
                 name, text = own.anchors[at], own.text_of[at]
-                order = np.lexsort((name, text))
+                order = grouped_order(text, name)
                 name, text = name[order], text[order]
                 again = np.zeros(len(name), bool)
                 again[1:] = (name[1:] == name[:-1]) & (text[1:] == text[:-1])
@@ -118,11 +118,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for part in slices(batch, "text"):
                 own = Parsed(part.column("text").to_pylist(), window)
                 shared = part.column("names")
+                copy = [key in (keys or ()) for key, keys in zip(part.column("key").to_pylist(), part.column("copied").to_pylist(), strict=True)]
                 bounds = np.searchsorted(own.text_of, np.arange(part.num_rows + 1))
                 able = np.zeros(len(own.starts), bool)
                 for row in range(part.num_rows):
                     a, b = bounds[row], bounds[row + 1]
-                    if a < b and shared[row].is_valid:
+                    if a < b and not copy[row]:
                         able[a:b] = np.isin(own.anchors[a:b], shared[row].values.to_numpy().view(np.uint64))
                 starts, text = own.starts[able], own.text_of[able]
                 one = _sequence_names(own.names, window, _B)[starts] if len(starts) else np.zeros(0, np.uint64)
@@ -130,9 +131,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 ids, keys, place = part.column("id").to_numpy()[text], part.column("key").to_numpy()[text], starts - own.begins[text]
                 # Here the first of equal windows stands for all; the others are known to repeat, and spread by place.
                 order = np.lexsort((place, keys, ids, two, one))
-                one, two, ids, keys, place = one[order], two[order], ids[order], keys[order], place[order]
+                one_, two_, ids_, keys_, place_ = one[order], two[order], ids[order], keys[order], place[order]
                 again = np.zeros(len(one), bool)
-                again[1:] = (one[1:] == one[:-1]) & (two[1:] == two[:-1]) & ((ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1]) | (place[1:] != place[:-1]))
+                again[order[1:]] = (one_[1:] == one_[:-1]) & (two_[1:] == two_[:-1]) & ((ids_[1:] != ids_[:-1]) | (keys_[1:] != keys_[:-1]) | (place_[1:] != place_[:-1]))
                 one[again] = _mix(ids[again].view(np.uint64) + place[again].astype(np.uint64) * _A)
                 yield pa.RecordBatch.from_pydict({"one": one.view(np.int64), "two": two.view(np.int32), "again": again, "id": ids, "key": keys, "place": place.astype(np.int32)})
 
@@ -140,13 +141,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for text, places, copy in zip(part.column("text").to_pylist(), part.column("places"), part.column("copy").to_pylist(), strict=True):
+                for text, key, copied, places in zip(*(part.column(c).to_pylist() for c in ("text", "key", "copied")), part.column("places"), strict=True):
                     words = (text or "").encode("utf-8", "replace").split()
                     gone = np.zeros(len(words) + 1, np.int32)
-                    if copy and len(words) >= window:
+                    if key in (copied or ()) and len(words) >= window:
                         gone[0] = 1
                     elif places.is_valid:
                         at = np.unique(places.values.to_numpy())
+                        at = at[at >> 32 == key] & 0xFFFFFFFF
                         gone[at] += 1
                         np.subtract.at(gone, at + window, 1)
                     gone = np.cumsum(gone[:-1]) > 0
@@ -158,18 +160,20 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     keyed = docs.withColumn("key", F.hash("text"))
     digests = keyed.select("id", "key", F.unhex(F.sha2("text", 256)).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("digest", "first")
-    copies = digests.join(first, "digest").where("id > first").select("id", "key", F.lit(True).alias("copy")).distinct()
+    copies = digests.join(first, "digest").where("id > first").groupBy("id").agg(F.collect_set("key").alias("copied"))
 
     named = docs.select("id", "text").mapInArrow(anchors, "name bigint, id bigint, n int")
     shared = named.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1").select("name")
     names = named.join(shared, "name").groupBy("id").agg(F.collect_list("name").alias("names"))
-    able = keyed.join(names, "id").join(copies, ["id", "key"], "left_anti").select("id", "key", "text", "names")
+    able = keyed.join(names.join(copies, "id", "left"), "id").select("id", "key", "text", "names", "copied")
     compared = able.mapInArrow(windows, "one bigint, two int, again boolean, id bigint, key int, place int")
     order = Window.partitionBy("one", "two", "again").orderBy("id", "key", "place")
     # Equal rows share the first place: rank, not row number.
-    repeated = compared.withColumn("nth", F.rank().over(order)).where("again or nth > 1").groupBy("id", "key").agg(F.collect_list("place").alias("places"))
-    return keyed.join(repeated, ["id", "key"], "left").join(copies, ["id", "key"], "left").select(
-        F.when(F.col("id") != FIRST_ID, F.col("id")).alias("doc_id"), "text", "places", F.coalesce("copy", F.lit(False)).alias("copy"),
+    repeated = compared.withColumn("nth", F.rank().over(order)).where("again or nth > 1").groupBy("id").agg(
+        F.collect_list(F.shiftleft(F.col("key").cast("bigint"), 32) + F.col("place")).alias("places"))
+    # Both joins of the texts are on the id alone, so Spark shuffles the texts once.
+    return keyed.join(repeated.join(copies, "id", "full"), "id", "left").select(
+        F.when(F.col("id") != FIRST_ID, F.col("id")).alias("doc_id"), "key", "text", "places", "copied",
     ).mapInArrow(kept, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
