@@ -56,8 +56,8 @@ def list_items(c, separator: str = LIST_SEPARATOR) -> Column:
 
 
 def is_whole_number(c) -> Column:
-    """True when the text is an optionally signed run of at most 18 digits (fits a bigint)."""
-    return _col(c).rlike(r"\A[+-]?[0-9]{1,18}\z")
+    """True when the text is an optionally signed run of digits whose value fits a bigint."""
+    return _col(c).rlike(r"\A[+-]?[0-9]+\z") & _col(c).try_cast("bigint").isNotNull()
 
 
 def year_of_released(c) -> Column:

@@ -146,8 +146,8 @@ def reconcile_cardinality(detail: DataFrame, key: str, summary: DataFrame,
 
 
 def reconcile_counts(detail: DataFrame, key: str, id_col: str, summary: DataFrame, stored: str,
-                     cap: int = 1000, name: str = "mismatches") -> DataFrame:
-    """Summary rows whose stored count differs from the recomputed distinct ids, up to a cap.
+                     cap: int | None = None, name: str = "mismatches") -> DataFrame:
+    """Summary rows whose stored count differs from the recomputed distinct ids, up to a cap if one is given.
 
     Keys absent from the detail and NULL stored counts are not mismatches. The cap is applied
     as a limit under the count, so at most ``cap`` mismatching rows are ever collected.
@@ -161,6 +161,7 @@ def reconcile_counts(detail: DataFrame, key: str, id_col: str, summary: DataFram
     bad = (
         stored_rows.join(recomputed, _K)
         .where(F.col("_stored").isNotNull() & (F.col("_stored") != F.col("_fresh")))
-        .limit(cap)
     )
+    if cap is not None:
+        bad = bad.limit(cap)
     return bad.agg(F.count(F.lit(1)).alias(name))

@@ -219,12 +219,12 @@ def format_unit_totals(spark: SparkSession, run_dir: str) -> DataFrame:
         "release_id", F.posexplode("_f").alias("_pos", "_item"), "_q"
     ).where(F.col("_pos") < F.size("_q"))
     qty = F.element_at("_q", F.col("_pos") + 1)
-    units = F.when(qty.rlike(r"\A[0-9]{1,18}\z"), qty.try_cast("bigint"))
+    units = F.when(qty.rlike(r"\A[0-9]+\z"), qty.try_cast("decimal(28,0)"))
     return paired.select("release_id", trim_ws("_item").alias("format"), units.alias("_units")).groupBy(
         "format"
     ).agg(
         F.count_distinct("release_id").alias("n_releases"),
-        F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum("_units"), F.lit(0)).try_cast("bigint").alias("units"),
     )
 
 
@@ -240,7 +240,7 @@ x AS (
 )
 SELECT regexp_replace(item, '^{q.WS}+|{q.WS}+$', '', 'g') AS format,
        CAST(count(DISTINCT release_id) AS BIGINT) AS n_releases,
-       CAST(coalesce(sum(CASE WHEN regexp_full_match(qty, '[0-9]{{1,18}}') THEN CAST(qty AS BIGINT) END), 0) AS BIGINT) AS units
+       TRY_CAST(coalesce(sum(CASE WHEN regexp_full_match(qty, '[0-9]+') THEN TRY_CAST(qty AS DECIMAL(28, 0)) END), 0) AS BIGINT) AS units
 FROM x GROUP BY 1
 """
 
@@ -448,10 +448,10 @@ def label_sublabel_consistency(spark: SparkSession, run_dir: str) -> DataFrame:
 
 LABEL_SUBLABEL_CONSISTENCY_SQL = """
 WITH listed AS (
-  SELECT DISTINCT label_id, CAST(item AS BIGINT) AS child_id
+  SELECT DISTINCT label_id, TRY_CAST(item AS BIGINT) AS child_id
   FROM (SELECT label_id, unnest(string_split(sublabel_ids_csv, ', ')) AS item FROM record_labels
         WHERE label_id IS NOT NULL)
-  WHERE regexp_full_match(item, '[+-]?[0-9]{1,18}')
+  WHERE regexp_full_match(item, '[+-]?[0-9]+') AND TRY_CAST(item AS BIGINT) IS NOT NULL
 ),
 pointed AS (
   SELECT DISTINCT parent_label_id AS label_id, label_id AS child_id FROM record_labels

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -49,4 +50,4 @@ def join_path(root: str, *parts: str) -> str:
     out = root.rstrip("/")
     for part in parts:
         out = f"{out}/{part.strip('/')}"
-    return out if "://" in out or out.startswith("/") else os.path.abspath(out)
+    return out if re.match(r"/|[A-Za-z][A-Za-z0-9+.-]*:/", out) else os.path.abspath(out)

@@ -35,6 +35,9 @@ PARSE_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+# A byte-order mark, an XML declaration, comments and a document type before the root element.
+PROLOGUE = r"(?s)\A\x{FEFF}?(?:\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[[^\]]*\])?\s*>)*"
+
 TYPED_COLUMNS = [
     "release_id", "title", "artists", "labels", "genres", "styles", "country", "released",
     "master_id", "data_quality", "received_at",
@@ -49,9 +52,16 @@ def _joined(items: Column) -> Column:
 
 def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
     """Add ``_x`` (the parsed element) and ``_good`` (whether the record is usable)."""
-    parsed = raw.withColumn("_x", F.from_xml(F.col(record_col), RELEASE_LAYOUT, PARSE_OPTIONS))
-    root_ok = F.col(record_col).rlike(r"\A\s*(<\?xml[^>]*\?>\s*)?<release[\s/>]")
-    id_ok = F.col("_x._id").rlike(r"\A\s*[+-]?[0-9]{1,18}\s*\z")
+    # The parser reads the first element only, so what stands beside it is checked here: a prologue may
+    # come before the root and comments or white space after it, but no text and no second element.
+    element = F.regexp_replace(F.col(record_col), PROLOGUE, "")
+    parsed = raw.withColumn("_x", F.from_xml(element, RELEASE_LAYOUT, PARSE_OPTIONS))
+    markup = F.rtrim(F.regexp_replace(element, r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->", ""))
+    markup = F.regexp_replace(markup, r"\s+\z", "")
+    closed_once = F.instr(markup, "</release>") == F.length(markup) - len("</release>") + 1
+    root_ok = markup.rlike(r"\A<release[\s/>]") & (closed_once | markup.rlike(r"\A<release(\s[^<>]*)?/>\z"))
+    number = F.trim(F.col("_x._id"))
+    id_ok = number.rlike(r"\A\s*[+-]?[0-9]+\s*\z") & number.try_cast("bigint").isNotNull()
     good = F.col("_x._corrupt_record").isNull() & root_ok & F.coalesce(id_ok, F.lit(False))
     return parsed.withColumn("_good", F.coalesce(good, F.lit(False)))
 
@@ -75,7 +85,7 @@ def typed_columns(parsed: DataFrame, *extra: str) -> DataFrame:
         _joined(x["styles"]["style"]).alias("styles"),
         x["country"].alias("country"),
         F.when(F.length(x["released"]) > 0, x["released"]).alias("released"),
-        F.when(master.rlike(r"\A[+-]?[0-9]{1,18}\z"), master.try_cast("bigint")).alias("master_id"),
+        F.when(master.rlike(r"\A[+-]?[0-9]+\z"), master.try_cast("bigint")).alias("master_id"),
         x["data_quality"].alias("data_quality"),
         F.col("received_at"),
         F.col("record_no"),

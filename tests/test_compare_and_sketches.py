@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from catalogue_rows import data_dir
 from groovelake.operators.compare import key_changes, status_counts
 from groovelake.plans import monitoring as M
 from groovelake.sources.catalog import Catalogue

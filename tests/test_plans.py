@@ -1,7 +1,7 @@
 """Physical plans: anti joins stay anti joins, scans read only needed columns, no Python runs
 per row, and NULL keys never reach a join's shuffle."""
 
-from conftest import data_dir
+from catalogue_rows import data_dir
 from groovelake.plans import analytics, audits, monitoring
 
 

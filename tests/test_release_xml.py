@@ -9,7 +9,7 @@ import xml.etree.ElementTree as ET
 
 import pandas as pd
 
-from conftest import data_dir
+from catalogue_rows import data_dir
 from groovelake.plans import xml_jobs as XJ
 from groovelake.sources import release_xml as X
 
@@ -72,7 +72,7 @@ def _brute(folder):
             bad.add(r.record_no)
             continue
         rid = e.get("id")
-        if e.tag != "release" or rid is None or not re.fullmatch(r"\s*[+-]?\d{1,18}\s*", rid):
+        if e.tag != "release" or rid is None or not re.fullmatch(r"\s*[+-]?\d+\s*", rid) or abs(int(rid)) >= 2**63:
             bad.add(r.record_no)
             continue
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from catalogue_rows import data_dir
 from groovelake.functions import blank
 from groovelake.plans import audits
 from groovelake.sources.catalog import Catalogue

@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag, data_dir
+from catalogue_rows import as_bag, data_dir
 from groovelake.plans import report as R
 from groovelake.plans import snapshot_jobs as J
 from groovelake.sources.catalog import Catalogue

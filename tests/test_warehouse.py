@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from conftest import as_bag, data_dir
+from catalogue_rows import as_bag, data_dir
 from groovelake.operators import profile as P
 from groovelake.plans import audits, warehouse as W
 from groovelake.sources.catalog import Catalogue
