@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -48,12 +49,12 @@ class WordEncoder:
         self.marks = {mark: self._plain([mark])[0] for mark in ".,"}
         self._forget()
 
-    def _plain(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.stems: dict[str, list[int]] = {}
+        self.stems: dict[str, bytes] = {}
         self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -64,10 +65,10 @@ class WordEncoder:
         new = list(set(stems).difference(self.stems))
         self.stems.update(zip(new, self._plain(new), strict=True))
         encoded = [self.stems[s] + self.marks[e] if e else self.stems[s] for s, e in zip(stems, ends, strict=True)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, counts.sum())])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), np.uint32)])
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
 
     @staticmethod
