@@ -10,7 +10,8 @@ running count of each (day, record) key - update mode re-emits the new total - a
 take the largest count per key. The release upsert appends the newest version per release of
 each batch, and readers keep the newest version per release. A batch replayed after a failure
 therefore changes nothing, and nothing is ever deleted or overwritten. ``compact_releases``
-folds the version log into a committed base so reads do not grow with the number of batches.
+folds the version log into a committed base so reads do not grow with the number of batches; it
+covers only batches whose end is on record, as a half-written one is written again.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from groovelake.schemas import CATALOGUE
 from groovelake.session import join_path
 from groovelake.sources import release_xml as X
-from groovelake.sources.snapshots import commit_records, commit_tables
+from groovelake.sources.snapshots import commit_records, commit_tables, is_missing_path
 
 FEED_SCHEMA = CATALOGUE["release_xml"]
 ARRIVALS_SCHEMA = "day date, record_no bigint, n bigint, batch_id bigint"
@@ -114,8 +115,9 @@ def start_release_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
     """Start keeping a typed releases table current from the feed.
 
     Each micro-batch parses its records once, appends the batch's newest version of every
-    release to ``<table>/versions`` and its bad records to ``<table>/quarantine``. The table
-    is read with ``current_releases``, which keeps the newest version per release.
+    release to ``<table>/versions`` and its bad records to ``<table>/quarantine``, then records in
+    ``<table>/finished`` that the batch is whole. The table is read with ``current_releases``,
+    which keeps the newest version per release.
     """
     feed = read_feed(spark, landing_dir, max_files_per_trigger)
 
@@ -126,6 +128,8 @@ def start_release_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
                 .write.mode("append").partitionBy("batch_id").parquet(join_path(table_dir, "versions"))
             X.quarantined(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
                 .write.mode("append").parquet(join_path(table_dir, "quarantine"))
+            batch.sparkSession.range(1, numPartitions=1).select(F.lit(batch_id).cast("bigint").alias("batch_id")) \
+                .write.mode("append").parquet(join_path(table_dir, "finished"))
         finally:
             parsed.unpersist()
 
@@ -139,8 +143,9 @@ def start_release_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
 
 def run_release_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int = 8, timeout_s: float | None = None) -> None:
-    """Process everything that has landed since the last run, then stop."""
+    """Process everything that has landed since the last run, compact the table, then stop."""
     _run(start_release_upsert(spark, landing_dir, table_dir, checkpoint_dir, max_files_per_trigger), timeout_s)
+    compact_releases(spark, table_dir)
 
 
 def _latest_compaction(spark: SparkSession, table_dir: str):
@@ -154,8 +159,10 @@ def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A sink folder, or no rows when the stream has not committed a batch yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as err:
+        if is_missing_path(err):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -181,10 +188,12 @@ def compact_releases(spark: SparkSession, table_dir: str) -> int | None:
     Readers then read the base plus only the batches appended after it, so reading the current
     table stops growing with the number of micro-batches. The base is committed like a run: a
     stopped compaction leaves nothing a reader would use. Returns the last batch id covered
-    (None when nothing has been written yet). Safe to run while the stream keeps appending.
+    (None when no batch has finished yet). Batches run one after another, so all up to the last
+    finished one are whole; a batch that is still being written, or was stopped half-way, stays in
+    the log. Hence this is safe to run while the stream keeps appending.
     """
     versions = _versions(spark, table_dir)
-    covered = versions.agg(F.max("batch_id")).first()[0]
+    covered = _read_sink(spark, join_path(table_dir, "finished"), "batch_id bigint").agg(F.max("batch_id")).first()[0]
     if covered is None:
         return None
     latest = _latest_compaction(spark, table_dir)

@@ -10,7 +10,7 @@ from catalogue_rows import as_bag, data_dir
 from groovelake.plans import report as R
 from groovelake.plans import snapshot_jobs as J
 from groovelake.sources.catalog import Catalogue
-from groovelake.sources.snapshots import RunExistsError, RunMissingError, SnapshotStore
+from groovelake.sources.snapshots import RunExistsError, RunMissingError, SnapshotStore, committed_attempt
 
 
 @pytest.fixture
@@ -129,3 +129,10 @@ def test_lake_sql_answers_over_a_run(spark):
     folder = data_dir("sf0.001")
     got = lake_sql(spark, folder, "SELECT count(*) AS n FROM releases r JOIN masters m ON r.master_id = m.master_id")
     assert got.first()["n"] == release_master_join_size(spark, folder).first()[0]
+
+
+def test_the_earliest_of_two_commit_records_counts(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "commit-" + uuid.uuid4().hex)
+    for attempt, at in (("late", "2026-11-02"), ("early", "2026-11-01")):
+        spark.createDataFrame([(attempt, at)], "attempt string, committed_at string").write.mode("append").json(folder)
+    assert committed_attempt(spark, folder) == "early"
