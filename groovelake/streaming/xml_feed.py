@@ -6,8 +6,8 @@ checkpoint folder, so a restart resumes after the last committed micro-batch.
 
 Exactly-once output without a transactional table format: every micro-batch appends rows whose
 final value does not depend on how often the batch is written. The arrival counter appends the
-running count of each (day, record) key - update mode re-emits the new total - and readers
-take the largest count per key. The release upsert appends the newest version per release of
+batch's count of each (day, record) key, and readers take one count per key and batch, the
+largest, and add them up. The release upsert appends the newest version per release of
 each batch, and readers keep the newest version per release. A batch replayed after a failure
 therefore changes nothing, and nothing is ever deleted or overwritten. ``compact_releases``
 folds the version log into a committed base so reads do not grow with the number of batches; it
@@ -35,9 +35,6 @@ VERSION_SCHEMA = (
 )
 QUARANTINE_SCHEMA = "record_no bigint, source_file string, received_at timestamp_ntz, batch_id bigint"
 
-# Records may arrive up to this late and still be counted on their day.
-LATENESS = "7 days"
-
 
 def read_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
     """The landing folder as a stream of raw records, oldest files first."""
@@ -64,26 +61,18 @@ def start_daily_arrivals(spark: SparkSession, landing_dir: str, sink_dir: str, c
                          max_files_per_trigger: int = 8) -> StreamingQuery:
     """Start counting records per arrival day and record number, processing what has landed.
 
-    State is kept per (day, record) and dropped once the watermark passes the day plus the
-    allowed lateness, so it holds about a week of records however long the feed runs.
+    Each micro-batch appends its own counts, so nothing is kept between batches and a record
+    counts however late it comes.
     """
     feed = read_feed(spark, landing_dir, max_files_per_trigger)
-    # Watermarks need a TIMESTAMP; the arrival day itself is taken from the wall-clock value.
-    counts = (
-        feed.withColumn("_event", F.col("received_at").cast("timestamp"))
-        .withWatermark("_event", LATENESS)
-        .groupBy(F.window("_event", "1 day").alias("w"), F.to_date("received_at").alias("day"), "record_no")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("day", "record_no", "n",
-                     F.lit(batch_id).cast("bigint").alias("batch_id")) \
+        batch.groupBy(F.to_date("received_at").alias("day"), "record_no").agg(F.count(F.lit(1)).alias("n")) \
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("append").parquet(sink_dir)
 
     return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
+        feed.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
@@ -100,11 +89,12 @@ def daily_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current result of the arrival counter: rows and distinct records per arrival day."""
     per_record = (
         _read_sink(spark, sink_dir, ARRIVALS_SCHEMA)
-        .groupBy("day", "record_no").agg(F.max("n").alias("n"))
+        .groupBy("day", "record_no", "batch_id").agg(F.max("n").alias("n"))
+        .groupBy("day", "record_no").agg(F.sum("n").alias("n"))
     )
     return per_record.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("n_records"),
-        F.count(F.lit(1)).alias("n_distinct_records"),
+        F.count("record_no").alias("n_distinct_records"),
     )
 
 

@@ -35,3 +35,13 @@ def test_compaction_leaves_a_half_written_batch_to_its_replay(spark, scratch_dir
     S.run_release_upsert(spark, landing, table, progress)
     assert _titles(spark, table) == {1: "a", 2: "newer", 3: "c", 4: "d", 5: "e"}
     assert S.compact_releases(spark, table) == 1
+
+
+def test_late_and_repeated_records_count_on_their_day(spark, scratch_dir):
+    landing, sink, progress = (os.path.join(scratch_dir, uuid.uuid4().hex) for _ in range(3))
+    last = _feed(spark, {1: "a", 2: "b"}, 8).selectExpr("source_file", "record_no", "received_at + INTERVAL 30 DAYS AS received_at", "record")
+    for part in (last, _feed(spark, {1: "a", 2: "b"}, 8), _feed(spark, {1: "a"}, 8)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        S.run_daily_arrivals(spark, landing, sink, progress)
+    got = {tuple(r) for r in S.daily_arrivals(spark, sink).collect()}
+    assert got == {(dt.date(2026, 11, 1), 3, 2), (dt.date(2026, 12, 1), 2, 2)}
