@@ -89,3 +89,15 @@ def test_near_duplicates_share_a_class(spark):
     assert {got[i] for i, _ in [*rows[:2], *near]} == {1}
     assert [got[i] for i in (3, 4, 5, 6, 7, 8, None)] == [3, 4, 5, 6, 7, 7, None]
     assert near_duplicate_classes(frame(spark, [])).count() == 0
+
+
+def test_documents_alike_only_through_a_late_centre_share_a_class(spark):
+    centre = [f"{word}{i}" for i, word in enumerate(prose(31, 400).split())]
+    rows = [(1000, " ".join(centre))]
+    for i in range(60):
+        words = list(centre)
+        for k in range(4):
+            words[i + 100 * k] = f"other{i}x{k}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicate_classes(frame(spark, rows)).collect()
+    assert {r.class_id for r in got} == {0}
