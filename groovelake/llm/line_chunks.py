@@ -1,4 +1,4 @@
-"""Removal of multi-line passages that repeat across a corpus, found by content-defined chunks of lines."""
+"""Removal of multi-line passages that repeat across a corpus, found by pairs of neighbouring lines."""
 
 from __future__ import annotations
 
@@ -8,53 +8,46 @@ from pyspark.sql import functions as F
 from groovelake.llm.batches import read_table
 from groovelake.llm.expressions import let
 
-MEAN_LINES = 3
 
+def line_pairs(text: Column) -> Column:
+    """Each line of a text with the next one: an array of (first, last, hash), places from 0.
 
-def line_chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
-    """Cut a text into chunks of whole lines: an array of (first, lines), ``first`` from 0.
+    Blank lines do not count as lines of a pair, but those between its two lines belong to it. Every passage with two lines
+    that are not blank thus holds a pair, and it has the same pairs wherever it stands."""
+    def pairs(lines: Column) -> Column:
+        filled = F.filter(F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull())
+        pair = lambda first, last: F.struct(first.alias("first"), last.alias("last"), F.unhex(F.sha2(
+            F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"), 256)).alias("hash"))
+        return let(filled, lambda places: F.transform(
+            F.slice(places, 1, F.greatest(F.size(places) - 1, F.lit(0))), lambda first, k: pair(first, F.get(places, k + 1))))
 
-    A chunk ends where a rolling hash over the hashes of two neighbouring lines is divisible by ``mean_lines``. Only
-    those two lines decide, so equal passages are cut alike wherever they stand."""
-    def ends(hashes: Column) -> Column:
-        rolling = lambda i: F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1))
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)),
-                        lambda i: (i == F.size(hashes)) | ((i > 1) & (F.pmod(rolling(i), F.lit(mean_lines)) == 0)))
+    return let(F.split(text, "\n", -1), pairs)
 
-    def chunks(stops: Column) -> Column:
-        first = lambda k: F.coalesce(F.get(stops, k - 1), F.lit(0))
-        return F.transform(stops, lambda stop, k: F.struct(first(k).alias("first"), (stop - first(k)).alias("lines")))
 
-    return let(let(F.transform(F.split(text, "\n", -1), lambda line: F.xxhash64(line)), ends), chunks)
+def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` without the passages of two or more lines that occur earlier, by doc_id and place.
 
+    A line goes if it and a neighbour stand together earlier, byte for byte (by SHA-256); so a repeated passage goes from its first to
+    its last line, whatever surrounds it. Lines that repeat alone stay, and so do blank lines outside such passages.
+    Where a pair overlaps its own first occurrence, as in a run of equal lines, that occurrence stays whole.
 
-def drop_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``docs`` with each chunk of two or more lines removed that occurs earlier, by doc_id and place.
-
-    Keeps all columns; adds ``n_lines`` and ``n_removed`` (lines), which replace columns of those names. Chunks
-    are found by hash and count as equal only if their bytes are: chunks that share a hash and differ all stay.
-    Single lines always stay. A NULL text stays NULL and has no lines; an empty text is one empty line. Rows equal in
-    doc_id and text are one document: they keep and lose the same chunks. NULL ids come first."""
+    Keeps all columns; adds ``n_lines`` and ``n_removed`` (lines), which replace columns of those names.
+    A NULL text stays NULL and has no lines; an empty text is one empty line. Rows equal in
+    doc_id and text are one document: they keep and lose the same lines. NULL ids come first."""
     docs = docs.drop("n_lines", "n_removed")
     with_key = docs.select("*", F.xxhash64("text").alias("__text"))
-    chunks = docs.where(F.col("text").contains("\n")).select(
-        "doc_id", F.xxhash64("text").alias("__text"), F.split("text", "\n", -1).alias("all"), line_chunks(F.col("text"), mean_lines).alias("cuts"),
-    ).select("doc_id", "__text", F.explode(let(F.col("all"), lambda lines: F.transform(
-        F.filter("cuts", lambda cut: cut["lines"] > 1),
-        lambda cut: F.struct(cut.alias("cut"), F.array_join(F.slice(lines, cut["first"] + 1, cut["lines"]), "\n").alias("chunk")),
-    ))).alias("part")).select("doc_id", "__text", "part.*").withColumn("hash", F.xxhash64("chunk"))
-    # The grouping compares whole chunks, byte by byte; equal ones are counted before the shuffle.
-    repeated = (
-        chunks.groupBy("hash", "chunk").agg(F.count("*").alias("copies"))
-        .groupBy("hash").agg(F.count("*").alias("texts"), F.sum("copies").alias("copies"))
-        .where("texts = 1 and copies > 1").select("hash")
-    )
-    places = chunks.select("hash", F.struct("doc_id", "__text", "cut").alias("place")).join(repeated, "hash")
-    first = places.groupBy("hash").agg(F.min("place").alias("kept"))
+    places = docs.where(F.col("text").contains("\n")).select(
+        "doc_id", F.xxhash64("text").alias("__text"), F.explode(line_pairs(F.col("text"))).alias("pair"),
+    ).select("pair.hash", F.struct("doc_id", "__text", "pair.first", "pair.last").alias("place"))
+    repeated = places.groupBy("hash").agg(F.count("*").alias("copies"), F.min("place").alias("kept")).where("copies > 1").select("hash", "kept")
+    place, kept = F.col("place"), F.col("kept")
+    same_text = place["doc_id"].eqNullSafe(kept["doc_id"]) & (place["__text"] == kept["__text"])
+    first = F.when(same_text, F.greatest(place["first"], kept["last"] + 1)).otherwise(place["first"])
     removed = (
-        places.join(first, "hash").where(~F.col("place").eqNullSafe(F.col("kept")))
-        .groupBy(F.col("place.doc_id").alias("__doc"), F.col("place.__text").alias("__hash"))
-        .agg(F.array_sort(F.collect_set("place.cut")).alias("__cuts"))
+        places.join(repeated, "hash").where(~place.eqNullSafe(kept))
+        .groupBy(place["doc_id"].alias("__doc"), place["__text"].alias("__hash"))
+        .agg(F.array_sort(F.collect_set(F.struct(place["last"].alias("last"), first.alias("first")))).alias("__pairs"))
+        .select("__doc", "__hash", _apart(F.col("__pairs")).alias("__cuts"))
     )
     lines = F.split("text", "\n", -1)
     gone = F.aggregate("__cuts", F.lit(0), lambda total, cut: total + cut["lines"])
@@ -66,6 +59,12 @@ def drop_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataF
         F.when(F.col("__cuts").isNull(), 0).otherwise(gone).cast("bigint").alias("n_removed"))
 
 
+def _apart(pairs: Column) -> Column:
+    """Overlapping (last, first), sorted, as (first, lines) that do not overlap."""
+    begin = lambda pair, k: F.greatest(pair["first"], F.get(pairs, k - 1)["last"] + 1)
+    return F.transform(pairs, lambda pair, k: F.struct(begin(pair, k).alias("first"), (pair["last"] - begin(pair, k) + 1).alias("lines")))
+
+
 def _without(lines: Column, cuts: Column) -> Column:
     """The lines outside the cuts, which are sorted and do not overlap: the stretches between them."""
     begin = lambda k: F.coalesce(F.get(cuts, k - 1)["first"] + F.get(cuts, k - 1)["lines"], F.lit(0))

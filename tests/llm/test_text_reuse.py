@@ -81,6 +81,17 @@ def test_repeated_chunks_go_and_single_lines_stay(spark):
     assert (got[4].n_lines, got[5].n_lines) == (0, 1)
 
 
+def test_repeated_passages_of_few_lines_go_whole(spark):
+    rows = []
+    for i in range(30):
+        lines = prose(200 + i, 24 + 12 * (i % 4)).split("\n")
+        rows += [(2 * i, "\n".join([f"a{i}", *lines, f"b{i}"])), (2 * i + 1, "\n".join([f"c{i}", *lines, f"d{i}"]))]
+    rows += [(100, "x\nx\nx\nx"), (101, "p\n\n\nq"), (102, "r\n\n\ns"), (103, "t\np\n\n\nq")]
+    got = {r.doc_id: r.text for r in drop_repeated_chunks(frame(spark, rows)).collect()}
+    assert all(got[2 * i] == rows[2 * i][1] and got[2 * i + 1] == f"c{i}\nd{i}" for i in range(30))
+    assert [got[i] for i in range(100, 104)] == ["x\nx", "p\n\n\nq", "r\n\n\ns", "t"]
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(21, 300).split(" ")
     near = [(100 + i, " ".join(base[:10 * i] + [f"new{i}"] + base[10 * i + 1:])) for i in range(12)]
