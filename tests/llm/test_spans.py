@@ -33,11 +33,22 @@ def test_secrets_match_plain_expressions(spark):
 def test_opaque_strings_count_as_secret_only_with_one_owner(spark):
     own, copied = "Zk39xQpL0aRt77VbNm21", "Example00Example00Ex1"
     rows = [(1, f"key {own} here", "a"), (2, f"see {copied}", "a"), (3, f"see {copied}", "b"), (4, f"{own}", "a"), (None, "none", None)]
-    got = {r.doc_id: r for r in find_secrets(frame(spark, rows, "doc_id long, text string, source string")).collect()}
+    got = {r.doc_id: r for r in find_secrets(frame(spark, rows, "doc_id long, text string, source string"), max_owners=1).collect()}
     assert base(got[1].added) == [("opaque", 4, 24)] and len(got[4].added) == 1
     assert not got[2].added and (got[2].n_live, got[2].n_copied) == (0, 1) and got[None].n_live == 0
 
 
+def test_only_widely_spread_strings_count_as_copied(spark):
+    leaked, example, shown = "Qw81mNcT5yLp30RsKd64", "Sample11Sample11Sam1", "Public22Public22Pub2"
+    rows = [(1, f"key {leaked}", "a"), (2, f"key {leaked} token={KEY}", "b")]
+    rows += [(100 + i, f"see {example}", "a") for i in range(40)] + [(200 + i, f"see {shown}", f"s{i}") for i in range(8)]
+    got = {r.doc_id: r for r in find_secrets(frame(spark, rows, "doc_id long, text string, source string")).collect()}
+    assert base(got[1].added) == base(got[2].added) == [("opaque", 4, 24)]
+    # The other value is found twice, as an assigned one and as a hexadecimal number.
+    assert [(s.owners, s.repositories) for s in got[2].spread] == [(2, 2), (1, 1), (1, 1)]
+    assert all(not got[i].added and (got[i].n_live, got[i].n_copied) == (0, 1) for i in (100, 139, 200, 207))
+
+
 def test_personal_data_match_plain_expressions(spark):
     got = {r.doc_id: base(r.base) for r in find_personal_data(frame(spark, list(enumerate(TEXTS)))).collect()}
 
