@@ -49,13 +49,14 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200
 
     Rows with a NULL endpoint are ignored; repeated edges and direction do not matter. Every
     id on some edge is a node. The result has one row per node with the smallest id of its
-    component and the component's node count.
+    component and the component's node count; with two ``names`` the count is left out, which saves
+    a join on the component.
 
     Uses the alternating large-star / small-star rounds of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (SoCC 2014): each round is two aggregations and two
     joins, and the edge set converges to one star per component centred on its smallest id.
     """
-    node_name, comp_name, size_name = names
+    node_name, comp_name, *size_name = names
     clean = edges.select(F.col(a).alias("_a"), F.col(b).alias("_b")).where(
         F.col("_a").isNotNull() & F.col("_b").isNotNull()
     )
@@ -82,9 +83,11 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200
     labelled = nodes.join(centre, "_node", "left").select(
         "_node", F.coalesce("_c", "_node").alias("_c")
     )
+    if not size_name:
+        return labelled.select(F.col("_node").alias(node_name), F.col("_c").alias(comp_name))
     sizes = labelled.groupBy("_c").agg(F.count(F.lit(1)).alias("_size"))
     return labelled.join(sizes, "_c").select(
-        F.col("_node").alias(node_name), F.col("_c").alias(comp_name), F.col("_size").alias(size_name)
+        F.col("_node").alias(node_name), F.col("_c").alias(comp_name), F.col("_size").alias(size_name[0])
     )
 
 
