@@ -8,6 +8,7 @@ from bisect import bisect_right, insort
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
+from threading import Timer
 from unicodedata import is_normalized
 
 import numpy as np
@@ -23,6 +24,7 @@ END_ID = 2
 POOL_TOKENS = 4_000_000
 STEP_SEQUENCES = 64
 CACHED_WORDS = 600_000
+IDLE_SECONDS = 3
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -107,6 +109,26 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+class _Encoding:
+    """Use of the worker's encoder. Once no task has used it for some seconds it is forgotten, as Spark
+    gives the worker to other stages, which need the memory."""
+
+    timer: Timer | None = None
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __enter__(self) -> WordEncoder:
+        if _Encoding.timer:
+            _Encoding.timer.cancel()
+        return _encoder(self.path)
+
+    def __exit__(self, *_: object) -> None:
+        _Encoding.timer = Timer(IDLE_SECONDS, _encoder.cache_clear)
+        _Encoding.timer.daemon = True
+        _Encoding.timer.start()
+
+
 def plan_sequences(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[tuple[int, list]]:
     """Cut and pack documents of the given token counts.
 
@@ -207,7 +229,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, tiers: Sequence[int] =
         raise ValueError("tiers must be powers of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        with _Encoding(tokenizer_file) as encoder:
+            yield from pack_with(encoder, batches)
+
+    def pack_with(encoder: WordEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = next_step = TaskContext.get().partitionId() << 33
         pool: list[tuple] = []
 
