@@ -18,28 +18,50 @@ from groovelake.llm.phrases import contamination
 from groovelake.llm.quality import GOOD, fit_quality, score_quality
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and its name: ids may be missing or repeat, so decisions are applied by number.
+
+    The numbers are written, as Spark could give a row another one when it reads ``docs`` again."""
+    number = _free_name(docs, "row")
+    return materialise(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents"), number
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose lines look like those of documents labelled as bad."""
-    chain = fit_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, chain, "__quality").where(F.col("__quality") >= GOOD).drop("__quality")
+    chain, score = fit_quality(docs, read_table(spark, folder, "labels")), _free_name(docs, "quality")
+    return score_quality(docs, chain, score).where(F.col(score) >= GOOD).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of several lines that occur in an earlier document or further up."""
-    left = drop_repeated_chunks(docs).drop("n_lines", "n_removed")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut passages of several lines that occur in an earlier document or further up; ``n_chars``, where there is one, follows."""
+    rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(None).alias("none")])
+    left = drop_repeated_chunks(docs.select("doc_id", "text", rest.alias("rest")))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[columns.get(c, F.col("rest")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class; documents without an id stay."""
-    others = near_duplicate_classes(docs).where("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate class."""
+    rows, number = _numbered(docs)
+    classes = near_duplicate_classes(rows.select(F.col(number).alias("doc_id"), "text"))
+    return rows.join(classes.where("class_id != doc_id").select(F.col("doc_id").alias(number)), number, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold phrases of the benchmark; documents without an id cannot be named and stay."""
-    dirty = contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated").select("doc_id").distinct()
-    return docs.join(dirty, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold phrases of the benchmark."""
+    rows, number = _numbered(docs)
+    found = contamination(rows.select(F.col(number).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(number)), number, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
