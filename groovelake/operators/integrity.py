@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groovelake.functions.text import blank
+
 _K = "_key"
 _N = "_n"
 
@@ -75,6 +77,23 @@ def orphan_profile(child: DataFrame, fk, parent: DataFrame, pk,
     )
 
 
+def bridge_profile(bridge: DataFrame, fk: str, text: str, parent: DataFrame, pk: str,
+                   names=("rows", "null_keys", "blank_texts", "orphan_rows", "repeated_pairs")) -> DataFrame:
+    """One row about a bridge table of keys and texts: rows, NULL keys, blank texts, rows whose key has no parent
+    (NULL keys included) and (key, text) pairs in two or more rows.
+
+    The bridge is read and shuffled by its pairs once, and its keys meet those of the parent once. After
+    grouping, a NULL or hot key is one row per text, then one row."""
+    pairs = bridge.groupBy(_col(fk).alias(_K), _col(text).alias("_text")).agg(F.count(F.lit(1)).alias(_N))
+    keys = pairs.groupBy(_K).agg(
+        F.sum(_N).alias(_N), F.sum(F.when(blank("_text"), F.col(_N)).otherwise(0)).alias("_blank"), F.count_if(F.col(_N) > 1).alias("_pairs"))
+    known = parent_keys(parent, pk).distinct().withColumn("_known", F.lit(True))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    n, missing = F.col(_N), F.col("_known").isNull()
+    columns = [n, F.when(F.col(_K).isNull(), n), F.col("_blank"), F.when(missing, n), F.col("_pairs")]
+    return keys.join(known, _K, "left").agg(*[total(c).alias(name) for c, name in zip(columns, names, strict=True)])
+
+
 def orphan_rows(child: DataFrame, fk, parent: DataFrame, pk, include_null: bool) -> DataFrame:
     """The child rows themselves whose key has no parent.
 

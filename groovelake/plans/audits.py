@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groovelake.functions.text import blank
 from groovelake.operators import integrity as I
 from groovelake.operators import profile as P
 from groovelake.operators import sampling as S
@@ -364,18 +365,23 @@ def releases_systematic_sample(spark: SparkSession, run_dir: str, modulus: int =
 
 # ---- warehouse tables --------------------------------------------------------------------
 
+def name_map_profile(names: DataFrame, artists: DataFrame) -> DataFrame:
+    """An artist name map: rows, blanks, NULL ids, orphan ids and repeated pairs."""
+    return I.bridge_profile(names, "artist_id", "norm_name", artists, "artist_id", names=(
+        "rows", "null_artist_id", "empty_norm_name", "orphan_mapped_artist_ids", "duplicate_pairs",
+    )).select("rows", "empty_norm_name", "null_artist_id", "orphan_mapped_artist_ids", "duplicate_pairs")
+
+
+def release_bridge_profile(bridge: DataFrame, text: str, releases: DataFrame) -> DataFrame:
+    """A release bridge: rows, NULL ids, blanks, orphan releases and repeated pairs."""
+    return I.bridge_profile(bridge, "release_id", text, releases, "release_id", names=(
+        "rows", "null_release_id", f"empty_{text}", "orphan_release_ids", "duplicate_pairs"))
+
+
 def name_map_audit(spark: SparkSession, run_dir: str) -> DataFrame:
     """The artist name map: rows, blanks, NULL ids, orphan ids and repeated pairs."""
     cat = Catalogue(spark, run_dir)
-    names = W.build_artist_name_map(cat.artists)
-    fused = P.fused(names, {
-        "rows": P.m_rows(), "empty_norm_name": P.m_blanks("norm_name"),
-        "null_artist_id": P.m_nulls("artist_id"),
-    })
-    orphans = I.orphans_required(names, "artist_id", cat.artists, "artist_id",
-                                 name="orphan_mapped_artist_ids")
-    dups = P.duplicate_keys(names, ["norm_name", "artist_id"], name="duplicate_pairs")
-    return fused.crossJoin(orphans).crossJoin(dups)
+    return name_map_profile(W.build_artist_name_map(cat.artists), cat.artists)
 
 
 def _bridge_audit_sql(bridge_sql: str, id_blank: str) -> str:
@@ -400,14 +406,7 @@ FROM ({W.ARTIST_NAME_MAP_SQL}) AS m
 def release_artists_audit(spark: SparkSession, run_dir: str) -> DataFrame:
     """The release-to-artist bridge: rows, NULL ids, blanks, orphan releases, repeated pairs."""
     cat = Catalogue(spark, run_dir)
-    bridge = W.build_release_artists(cat.releases)
-    fused = P.fused(bridge, {
-        "rows": P.m_rows(), "null_release_id": P.m_nulls("release_id"),
-        "empty_artist_norm": P.m_blanks("artist_norm"),
-    })
-    orphans = I.orphans_required(bridge, "release_id", cat.releases, "release_id", name="orphan_release_ids")
-    dups = P.duplicate_keys(bridge, ["release_id", "artist_norm"], name="duplicate_pairs")
-    return fused.crossJoin(orphans).crossJoin(dups)
+    return release_bridge_profile(W.build_release_artists(cat.releases), "artist_norm", cat.releases)
 
 
 RELEASE_ARTISTS_AUDIT_SQL = f"""
@@ -420,13 +419,7 @@ FROM ({_bridge_audit_sql(W.RELEASE_ARTISTS_SQL, 'artist_norm')}) AS a
 def release_labels_audit(spark: SparkSession, run_dir: str) -> DataFrame:
     """The label bridge: rows, NULL ids, blank labels and orphan releases."""
     cat = Catalogue(spark, run_dir)
-    bridge = W.build_release_labels(cat.releases)
-    fused = P.fused(bridge, {
-        "rows": P.m_rows(), "null_release_id": P.m_nulls("release_id"),
-        "empty_label_norm": P.m_blanks("label_norm"),
-    })
-    orphans = I.orphans_required(bridge, "release_id", cat.releases, "release_id", name="orphan_release_ids")
-    return fused.crossJoin(orphans)
+    return release_bridge_profile(W.build_release_labels(cat.releases), "label_norm", cat.releases).drop("duplicate_pairs")
 
 
 RELEASE_LABELS_AUDIT_SQL = _bridge_audit_sql(W.RELEASE_LABELS_SQL, "label_norm")
@@ -447,21 +440,25 @@ FROM label_release_counts
 """
 
 
+def style_genre_profile(styles: DataFrame, genres: DataFrame, releases: DataFrame) -> DataFrame:
+    """The style and genre bridges: rows, blank normalised values and orphan releases, in one pass over both."""
+    both = styles.select("release_id", F.col("style_norm").alias("item"), F.lit(True).alias("is_style")).unionByName(
+        genres.select("release_id", F.col("genre_norm").alias("item"), F.lit(False).alias("is_style")))
+    of = lambda which, flag: F.coalesce(F.sum(F.when(which & flag, F.col("n"))), F.lit(0)).cast("bigint")
+    style, every = F.col("is_style"), F.lit(True)
+    known = I.parent_keys(releases, "release_id").distinct().select(F.col("_key").alias("known"))
+    counted = both.groupBy("release_id", "is_style", blank("item").alias("blank")).agg(F.count("*").alias("n"))
+    missing = F.col("known").isNull()
+    return counted.join(known, F.col("release_id") == F.col("known"), "left").agg(
+        of(style, every).alias("style_rows"), of(style, F.col("blank")).alias("empty_style_norm"),
+        of(style, missing).alias("orphan_style_release_ids"), of(~style, every).alias("genre_rows"),
+        of(~style, F.col("blank")).alias("empty_genre_norm"), of(~style, missing).alias("orphan_genre_release_ids"))
+
+
 def style_genre_audit(spark: SparkSession, run_dir: str) -> DataFrame:
     """The style and genre bridges: rows, blank normalised values and orphan releases."""
     cat = Catalogue(spark, run_dir)
-    styles = W.build_release_styles(cat.releases)
-    genres = W.build_release_genres(cat.releases)
-    parts = [
-        P.fused(styles, {"style_rows": P.m_rows(), "empty_style_norm": P.m_blanks("style_norm")}),
-        I.orphans_required(styles, "release_id", cat.releases, "release_id", name="orphan_style_release_ids"),
-        P.fused(genres, {"genre_rows": P.m_rows(), "empty_genre_norm": P.m_blanks("genre_norm")}),
-        I.orphans_required(genres, "release_id", cat.releases, "release_id", name="orphan_genre_release_ids"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out
+    return style_genre_profile(W.build_release_styles(cat.releases), W.build_release_genres(cat.releases), cat.releases)
 
 
 STYLE_GENRE_AUDIT_SQL = f"""

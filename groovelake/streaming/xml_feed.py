@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from groovelake.schemas import CATALOGUE
 from groovelake.session import join_path
 from groovelake.sources import release_xml as X
-from groovelake.sources.snapshots import commit_records, commit_tables, is_missing_path
+from groovelake.sources.catalog import is_missing_path
+from groovelake.sources.snapshots import commit_records, commit_tables
 
 FEED_SCHEMA = CATALOGUE["release_xml"]
 ARRIVALS_SCHEMA = "day date, record_no bigint, n bigint, batch_id bigint"
