@@ -153,3 +153,73 @@ def resolve_roots(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: in
         F.when(done, F.col("_dist")).alias(depth_name),
         F.when(done, F.col("_broken")).otherwise(F.lit(False)).alias(broken_name),
     )
+
+
+def find_loops(nodes: DataFrame, id_col: str, parent_col: str, names=("node", "loop", "on_loop")) -> DataFrame:
+    """Nodes whose parent chain never ends, with the smallest id on the loop that it enters and whether they lie on it.
+
+    ``nodes`` has one row per id; a chain ends at a node without a parent or before a parent that is no node. Pointers double
+    their reach in each round and carry the smallest id that they passed. Chains that end drop out. What is left is final once a round
+    changes neither the nodes, nor the set that the pointers reach, which is then the loops themselves, nor the smallest ids.
+    So a loop or chain of length n takes about log2(n) rounds.
+    """
+    node_name, loop_name, on_name = names
+    base = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_to"))
+    known = base.select(F.col("_id").alias("_to"))
+    state = _checkpoint(base.where(F.col("_to").isNotNull()).join(known, "_to").select("_id", "_to", F.col("_id").alias("_least")))
+    before = None
+    while True:
+        size = state.agg(F.count("*"), F.count_distinct("_to"), F.sum(F.col("_least").cast("decimal(38,0)"))).first()
+        if size == before:
+            break
+        before = size
+        further = state.select(F.col("_id").alias("_mid"), F.col("_to").alias("_next"), F.col("_least").alias("_other"))
+        state = _checkpoint(state.join(further, F.col("_to") == F.col("_mid")).select(
+            "_id", F.col("_next").alias("_to"), F.least("_least", "_other").alias("_least")))
+    loops = state.join(state.select("_to").distinct().withColumnRenamed("_to", "_on"), F.col("_id") == F.col("_on"), "left")
+    ends = state.select(F.col("_id").alias("_to"), F.col("_least").alias("_loop"))
+    return loops.join(ends, "_to").select(F.col("_id").alias(node_name), F.col("_loop").alias(loop_name), F.col("_on").isNotNull().alias(on_name))
+
+
+def distances_through(links: DataFrame, node: str, hub: str, start, names=("node", "distance")) -> DataFrame:
+    """Fewest steps from ``start`` to every node that can be reached, where nodes that share a hub are one step apart.
+
+    ``links`` has distinct rows of node and hub. Breadth first: each round goes from the newly reached nodes to their hubs and on to
+    the hubs' other nodes, so the nodes of a hub are never paired with each other. Unreachable nodes have no row.
+    """
+    node_name, distance_name = names
+    links = _checkpoint(links.select(F.col(node).alias("_node"), F.col(hub).alias("_hub")))
+    reached = front = _checkpoint(links.where(F.col("_node") == F.lit(start)).select("_node").distinct().withColumn("_steps", F.lit(0).cast("bigint")))
+    steps = 0
+    while not front.isEmpty():
+        steps += 1
+        hubs = links.join(front, "_node", "left_semi").select("_hub").distinct()
+        front = _checkpoint(links.join(hubs, "_hub", "left_semi").select("_node").distinct().join(reached, "_node", "left_anti")
+                            .withColumn("_steps", F.lit(steps).cast("bigint")))
+        reached = _checkpoint(reached.unionByName(front)) if steps % 16 == 0 else reached.unionByName(front)
+    return reached.select(F.col("_node").alias(node_name), F.col("_steps").alias(distance_name))
+
+
+def most_partners(links: DataFrame, node: str, hub: str, batch: int = 64):
+    """The node that shares hubs with most different nodes, ties to the smallest; None without links.
+
+    A node has at most as many partners as its hubs have other nodes. Partners are counted for the nodes with the highest such bounds
+    only, until no other node's bound reaches the best count.
+    """
+    links = links.select(F.col(node).alias("_node"), F.col(hub).alias("_hub"))
+    sizes = links.groupBy("_hub").agg((F.count("*") - 1).alias("_others"))
+    bounds = _checkpoint(links.join(sizes, "_hub").groupBy("_node").agg(F.sum("_others").alias("_bound")))
+    ranked = bounds.orderBy(F.desc("_bound"), "_node")
+    while True:
+        top = ranked.limit(batch + 1).collect()
+        if not top:
+            return None
+        if top[0]["_bound"] == 0:
+            return top[0]["_node"]
+        tried = links.sparkSession.createDataFrame([(r["_node"],) for r in top[:batch]], bounds.select("_node").schema)
+        theirs = links.join(F.broadcast(tried), "_node").select(F.col("_node").alias("_tried"), "_hub")
+        best = theirs.join(links, "_hub").where("_tried != _node").groupBy("_tried").agg(F.count_distinct("_node").alias("_n")).orderBy(
+            F.desc("_n"), "_tried").first()
+        if len(top) <= batch or top[batch]["_bound"] < best["_n"]:
+            return best["_tried"]
+        batch *= 8

@@ -63,6 +63,24 @@ def release_xml_quarantine(spark: SparkSession, run_dir: str, out_dir: str | Non
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(join_path(folder, "quarantine.parquet"))
 
 
+def release_xml_edges(spark: SparkSession, run_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Links from the feed's releases to artists and labels by id, written as tables beside the quarantine; links by id need no name matching."""
+    out_dir = out_dir or fresh_folder(spark, "xml-edges")
+    commit_dir = join_path(out_dir, "_commit")
+    folder = committed_attempt(spark, commit_dir)
+    if not folder:
+        parsed = X.parse_records(Catalogue(spark, run_dir).release_xml)
+        folder = commit_tables(spark, out_dir, {"links": X.release_links(parsed), "quarantine": X.quarantined(parsed)}, commit_dir, "xml-edges", lambda written: {
+            "release_artist_edges": written["links"].where("kind = 'artist'").drop("kind", "catno"),
+            "release_label_edges": written["links"].where("kind = 'label'").drop("kind")})
+    return spark.read.parquet(join_path(folder, "links.parquet"))
+
+
+def release_version_history(spark: SparkSession, run_dir: str) -> DataFrame:
+    """What the feed said about each release, from when until when."""
+    return X.version_history(X.typed_releases(X.parse_records(Catalogue(spark, run_dir).release_xml)))
+
+
 def merge_into_releases(releases: DataFrame, ingested: DataFrame) -> DataFrame:
     """Upsert: drop every releases row whose id was ingested, keep all others as they are
     (repeats and NULL ids included), then add one row per ingested release."""

@@ -50,6 +50,7 @@ CATALOGUE = {
     "label_release_counts": _schema("label_norm, label_name_sample, n_total_releases long"),
 }
 CATALOGUE["releases_prev"] = CATALOGUE["releases"]
+CATALOGUE["record_labels_next"] = CATALOGUE["record_labels"]
 
 # Derived warehouse tables built from a run's artists and releases.
 WAREHOUSE = {

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Layout of one <release> element as the feed delivers it.
 RELEASE_LAYOUT = (
@@ -53,10 +54,12 @@ def _joined(items: Column) -> Column:
 def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
     """Add ``_x`` (the parsed element) and ``_good`` (whether the record is usable)."""
     # The parser reads the first element only, so what stands beside it is checked here: a prologue may
-    # come before the root and comments or white space after it, but no text and no second element.
+    # come before the root, and comments, processing instructions or white space after it, but no text and no
+    # second element. White space may stand before the end of a closing tag.
     element = F.regexp_replace(F.col(record_col), PROLOGUE, "")
     parsed = raw.withColumn("_x", F.from_xml(element, RELEASE_LAYOUT, PARSE_OPTIONS))
-    markup = F.rtrim(F.regexp_replace(element, r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->", ""))
+    markup = F.rtrim(F.regexp_replace(element, r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>", ""))
+    markup = F.regexp_replace(markup, r"</release\s+>", "</release>")
     markup = F.regexp_replace(markup, r"\s+\z", "")
     closed_once = F.instr(markup, "</release>") == F.length(markup) - len("</release>") + 1
     root_ok = markup.rlike(r"\A<release[\s/>]") & (closed_once | markup.rlike(r"\A<release(\s[^<>]*)?/>\z"))
@@ -108,6 +111,44 @@ def newest_per_release(typed: DataFrame) -> DataFrame:
     return newest_versions(typed).select(*TYPED_COLUMNS)
 
 
+def _link(kind: str, item: Column, entity: str, name: str, catno: Column) -> Column:
+    text = lambda c: F.when(F.length(c) > 0, c)
+    number = F.trim(item[entity])
+    return F.struct(F.lit(kind).alias("kind"), F.when(number.rlike(r"\A[+-]?[0-9]+\z"), number.try_cast("bigint")).alias("entity_id"),
+                    text(item[name]).alias("name"), text(catno).alias("catno"))
+
+
+def release_links(parsed: DataFrame) -> DataFrame:
+    """The artists and labels of each release's newest version, by id: one row per element, with its place among those of its kind.
+
+    Only what links need is grouped, so the text of a record stays where it is."""
+    artists, labels = F.col("_x.artists.artist"), F.col("_x.labels.label")
+    no_catno = F.lit(None).cast("string")
+    newest = parsed.where("_good").select(
+        F.trim("_x._id").try_cast("bigint").alias("release_id"), F.struct("received_at", "record_no").alias("at"),
+        F.struct(F.transform(artists, lambda x: _link("artist", x, "id", "name", no_catno)).alias("artists"),
+                 F.transform(labels, lambda x: _link("label", x, "_id", "_name", x["_catno"])).alias("labels")).alias("links"),
+    ).groupBy("release_id").agg(F.max_by("links", "at").alias("links"))
+    every = [newest.select("release_id", F.posexplode(f"links.{kind}").alias("place", "link")) for kind in ("artists", "labels")]
+    return every[0].unionByName(every[1]).select(
+        "release_id", "link.kind", (F.col("place") + 1).cast("bigint").alias("position"), "link.entity_id", "link.name", "link.catno")
+
+
+def version_history(typed: DataFrame) -> DataFrame:
+    """The versions of each release: neighbouring records of equal content, in order of receipt, are one version.
+
+    ``valid_to`` is the next version's ``valid_from``, NULL for the last. Copies of a record count once."""
+    content = [c for c in TYPED_COLUMNS if c not in ("release_id", "received_at")]
+    ordered = Window.partitionBy("release_id").orderBy("received_at", "record_no")
+    records = typed.dropDuplicates(["record_no"]).withColumn("_content", F.struct(*content))
+    begins = F.row_number().over(ordered).eqNullSafe(1) | ~F.lag("_content").over(ordered).eqNullSafe(F.col("_content"))
+    version = F.sum(F.col("_begins").cast("bigint")).over(ordered)
+    versions = records.withColumn("_begins", begins).withColumn("version", version).groupBy("release_id", "version").agg(
+        F.min("received_at").alias("valid_from"), F.count(F.lit(1)).alias("n_records"), F.any_value("_content").alias("_content"))
+    following = F.lead("valid_from").over(Window.partitionBy("release_id").orderBy("version"))
+    return versions.withColumn("valid_to", following).select("release_id", "version", "valid_from", "valid_to", "n_records", "_content.*")
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Records that cannot become a typed row, one per record number."""
     return parsed.where(~F.col("_good")).select("record_no", "source_file", "received_at").distinct()
