@@ -44,14 +44,15 @@ def orphan_key_counts(child: DataFrame, fk, parent: DataFrame, pk) -> DataFrame:
 
 def reference_profile(child: DataFrame, fk, parent: DataFrame, pk,
                       names=("null_keys", "orphan_rows", "orphan_keys")) -> DataFrame:
-    """One row: child rows with a NULL key, orphan rows with a non-NULL key, distinct orphan keys."""
+    """One row: child rows with a NULL key, orphan rows with a non-NULL key, distinct orphan keys.
+
+    The child is read once: NULL keys form a group of their own, which is one row per task when it is shuffled."""
+    known = parent_keys(parent, pk).distinct().withColumn("_known", F.lit(True))
+    counts = child.groupBy(_col(fk).alias(_K)).agg(F.count(F.lit(1)).alias(_N)).join(known, _K, "left")
+    null, orphan = F.col(_K).isNull(), F.col(_K).isNotNull() & F.col("_known").isNull()
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col(_N))), F.lit(0)).cast("bigint")
     null_name, rows_name, keys_name = names
-    nulls = child.agg(F.count_if(_col(fk).isNull()).alias(null_name))
-    orphans = orphan_key_counts(child, fk, parent, pk).agg(
-        F.coalesce(F.sum(_N), F.lit(0)).cast("bigint").alias(rows_name),
-        F.count(F.lit(1)).alias(keys_name),
-    )
-    return nulls.crossJoin(orphans)
+    return counts.agg(total(null).alias(null_name), total(orphan).alias(rows_name), F.count_if(orphan).alias(keys_name))
 
 
 def orphans_nullable(child: DataFrame, fk, parent: DataFrame, pk, name: str = "orphan_rows") -> DataFrame:
