@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovelake.llm.batches import read_table, slices
+from groovelake.llm.batches import read_table, return_memory, slices
 
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
@@ -109,6 +109,11 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def _forget_encoder() -> None:
+    _encoder.cache_clear()
+    return_memory()
+
+
 class _Encoding:
     """Use of the worker's encoder. Once no task has used it for some seconds it is forgotten, as Spark
     gives the worker to other stages, which need the memory."""
@@ -124,7 +129,7 @@ class _Encoding:
         return _encoder(self.path)
 
     def __exit__(self, *_: object) -> None:
-        _Encoding.timer = Timer(IDLE_SECONDS, _encoder.cache_clear)
+        _Encoding.timer = Timer(IDLE_SECONDS, _forget_encoder)
         _Encoding.timer.daemon = True
         _Encoding.timer.start()
 
