@@ -48,3 +48,22 @@ def status_counts(changes: DataFrame) -> DataFrame:
     return labels.join(counts, "status", "left").select(
         "status", F.coalesce("n_keys", F.lit(0)).cast("bigint").alias("n_keys")
     )
+
+
+def column_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Values that differ between two versions of a table, by key and column: id, column_name, change, old_values and new_values.
+
+    Values are the distinct non-NULL ones of all rows of a key, as text in ascending order, so repeats and the order of rows do not
+    matter. Rows without a key are left out. Both versions are grouped by the key together, in one shuffle.
+    """
+    columns = old.columns
+    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True))).where(F.col(key).isNotNull())
+    values = lambda c, is_new: F.array_sort(F.collect_set(F.when(F.col("_new") == is_new, F.col(c).cast("string"))))
+    grouped = both.groupBy(F.col(key).alias("id")).agg(
+        F.bool_or(~F.col("_new")).alias("_was"), F.bool_or("_new").alias("_is"),
+        *[F.struct(F.lit(c).alias("column_name"), values(c, False).alias("old_values"), values(c, True).alias("new_values")).alias(f"_{i}")
+          for i, c in enumerate(columns)])
+    change = F.when(~F.col("_was"), "added").when(~F.col("_is"), "removed").otherwise("changed")
+    differing = F.filter(F.array(*[f"_{i}" for i in range(len(columns))]), lambda x: x["old_values"] != x["new_values"])
+    return grouped.select("id", change.alias("change"), F.explode(differing).alias("_c")).select(
+        "id", "_c.column_name", "change", "_c.old_values", "_c.new_values")

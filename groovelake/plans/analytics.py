@@ -30,14 +30,13 @@ from groovelake.sources.catalog import Catalogue
 
 # ---- graph jobs --------------------------------------------------------------------------
 
-def label_hierarchy_roots(spark: SparkSession, run_dir: str) -> DataFrame:
+def label_roots(labels: DataFrame) -> DataFrame:
     """Every label resolved to the root of its parent chain, with its depth.
 
     A label's parent is the smallest non-NULL parent id among its rows. A chain stops at a
     label without parent, a label that is its own parent, or before a parent id that is no
     label (``broken``). Labels on or leading into a cycle get NULL root and depth.
     """
-    labels = Catalogue(spark, run_dir).record_labels
     nodes = (
         labels.where(F.col("label_id").isNotNull())
         .groupBy("label_id")
@@ -47,6 +46,11 @@ def label_hierarchy_roots(spark: SparkSession, run_dir: str) -> DataFrame:
                            names=("label_id", "root_label_id", "depth", "broken"))
 
 
+def label_hierarchy_roots(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The root and depth of every label of a run."""
+    return label_roots(Catalogue(spark, run_dir).record_labels)
+
+
 LABEL_HIERARCHY_ROOTS_SQL = """
 WITH RECURSIVE nodes AS (
   SELECT label_id, min(parent_label_id) AS p FROM record_labels WHERE label_id IS NOT NULL GROUP BY label_id

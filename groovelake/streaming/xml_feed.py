@@ -9,9 +9,7 @@ final value does not depend on how often the batch is written. The arrival count
 batch's count of each (day, record) key, and readers take one count per key and batch, the
 largest, and add them up. The release upsert appends the newest version per release of
 each batch, and readers keep the newest version per release. A batch replayed after a failure
-therefore changes nothing, and nothing is ever deleted or overwritten. ``compact_releases``
-folds the version log into a committed base so reads do not grow with the number of batches; it
-covers only batches whose end is on record, as a half-written one is written again.
+therefore changes nothing, and nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -25,16 +23,15 @@ from groovelake.schemas import CATALOGUE
 from groovelake.session import join_path
 from groovelake.sources import release_xml as X
 from groovelake.sources.catalog import is_missing_path
-from groovelake.sources.snapshots import commit_records, commit_tables
 
 FEED_SCHEMA = CATALOGUE["release_xml"]
 ARRIVALS_SCHEMA = "day date, record_no bigint, n bigint, batch_id bigint"
 VERSION_SCHEMA = (
     "release_id bigint, title string, artists string, labels string, genres string, styles string, "
     "country string, released string, master_id bigint, data_quality string, received_at timestamp_ntz, "
-    "record_no bigint, batch_id bigint"
+    "record_no bigint"
 )
-QUARANTINE_SCHEMA = "record_no bigint, source_file string, received_at timestamp_ntz, batch_id bigint"
+QUARANTINE_SCHEMA = "record_no bigint, source_file string, received_at timestamp_ntz"
 
 
 def read_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
@@ -106,21 +103,16 @@ def start_release_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
     """Start keeping a typed releases table current from the feed.
 
     Each micro-batch parses its records once, appends the batch's newest version of every
-    release to ``<table>/versions`` and its bad records to ``<table>/quarantine``, then records in
-    ``<table>/finished`` that the batch is whole. The table is read with ``current_releases``,
-    which keeps the newest version per release.
+    release to ``<table>/versions`` and its bad records to ``<table>/quarantine``. The table is read with
+    ``current_releases``, which keeps the newest version per release.
     """
     feed = read_feed(spark, landing_dir, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = X.parse_records(batch).persist()
         try:
-            X.newest_versions(X.typed_releases(parsed)).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-                .write.mode("append").partitionBy("batch_id").parquet(join_path(table_dir, "versions"))
-            X.quarantined(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-                .write.mode("append").parquet(join_path(table_dir, "quarantine"))
-            batch.sparkSession.range(1, numPartitions=1).select(F.lit(batch_id).cast("bigint").alias("batch_id")) \
-                .write.mode("append").parquet(join_path(table_dir, "finished"))
+            X.newest_versions(X.typed_releases(parsed)).write.mode("append").parquet(join_path(table_dir, "versions"))
+            X.quarantined(parsed).write.mode("append").parquet(join_path(table_dir, "quarantine"))
         finally:
             parsed.unpersist()
 
@@ -134,16 +126,8 @@ def start_release_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
 
 def run_release_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int = 8, timeout_s: float | None = None) -> None:
-    """Process everything that has landed since the last run, compact the table, then stop."""
+    """Process everything that has landed since the last run, then stop."""
     _run(start_release_upsert(spark, landing_dir, table_dir, checkpoint_dir, max_files_per_trigger), timeout_s)
-    compact_releases(spark, table_dir)
-
-
-def _latest_compaction(spark: SparkSession, table_dir: str):
-    records = commit_records(spark, join_path(table_dir, "compactions", "*", "_commit"))
-    if records is None:
-        return None
-    return records.orderBy(F.col("run_id").cast("bigint").desc()).first()
 
 
 def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -156,45 +140,9 @@ def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The compacted base (if any) plus every version appended after the batches it covers.
-    Versions are partitioned by batch id, so the tail read prunes the covered batches."""
-    log = _read_sink(spark, join_path(table_dir, "versions"), VERSION_SCHEMA)
-    base = _latest_compaction(spark, table_dir)
-    if base is None:
-        return log
-    covered = int(base["run_id"])
-    compacted = spark.read.schema(VERSION_SCHEMA).parquet(join_path(base["attempt"], "releases.parquet"))
-    return compacted.unionByName(log.where(F.col("batch_id") > covered))
-
-
 def current_releases(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed releases table as of the last committed micro-batch."""
-    return X.newest_per_release(_versions(spark, table_dir).drop("batch_id"))
-
-
-def compact_releases(spark: SparkSession, table_dir: str) -> int | None:
-    """Fold the version log into a new compacted base of one version per release.
-
-    Readers then read the base plus only the batches appended after it, so reading the current
-    table stops growing with the number of micro-batches. The base is committed like a run: a
-    stopped compaction leaves nothing a reader would use. Returns the last batch id covered
-    (None when no batch has finished yet). Batches run one after another, so all up to the last
-    finished one are whole; a batch that is still being written, or was stopped half-way, stays in
-    the log. Hence this is safe to run while the stream keeps appending.
-    """
-    versions = _versions(spark, table_dir)
-    covered = _read_sink(spark, join_path(table_dir, "finished"), "batch_id bigint").agg(F.max("batch_id")).first()[0]
-    if covered is None:
-        return None
-    latest = _latest_compaction(spark, table_dir)
-    if latest is not None and int(latest["run_id"]) >= covered:
-        return int(latest["run_id"])
-    upto = versions.where(F.col("batch_id") <= covered)
-    base = X.newest_versions(upto.drop("batch_id")).withColumn("batch_id", F.lit(covered).cast("bigint"))
-    root = join_path(table_dir, "compactions", f"{covered:012d}")
-    commit_tables(spark, root, {"releases": base}, join_path(root, "_commit"), str(covered))
-    return covered
+    return X.newest_per_release(_read_sink(spark, join_path(table_dir, "versions"), VERSION_SCHEMA))
 
 
 def quarantine(spark: SparkSession, table_dir: str) -> DataFrame:

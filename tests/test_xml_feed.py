@@ -1,4 +1,4 @@
-"""The release stream: a table kept current, and compaction beside a half-written batch."""
+"""The release stream: a table kept current, also after a half-written batch, and arrivals per day."""
 
 import datetime as dt
 import os
@@ -19,22 +19,16 @@ def _titles(spark, table):
     return {r["release_id"]: r["title"] for r in S.current_releases(spark, table).collect()}
 
 
-def test_compaction_leaves_a_half_written_batch_to_its_replay(spark, scratch_dir):
+def test_a_half_written_batch_is_replayed(spark, scratch_dir):
     landing, table, progress = (os.path.join(scratch_dir, uuid.uuid4().hex) for _ in range(3))
     first = _feed(spark, {1: "a", 2: "b", 3: "c", 4: "d"}, 8)
-    half = X.newest_versions(X.typed_releases(X.parse_records(first.where("record_no % 2 = 0"))))
-    half.selectExpr("*", "0L AS batch_id").write.partitionBy("batch_id").parquet(os.path.join(table, "versions"))
-    assert S.compact_releases(spark, table) is None
-
+    X.newest_versions(X.typed_releases(X.parse_records(first.where("record_no % 2 = 0")))).write.parquet(os.path.join(table, "versions"))
     first.coalesce(1).write.mode("append").parquet(landing)
     S.run_release_upsert(spark, landing, table, progress)
     assert _titles(spark, table) == {1: "a", 2: "b", 3: "c", 4: "d"}
-    assert S.compact_releases(spark, table) == 0
-
     _feed(spark, {2: "newer", 5: "e"}, 9).coalesce(1).write.mode("append").parquet(landing)
     S.run_release_upsert(spark, landing, table, progress)
     assert _titles(spark, table) == {1: "a", 2: "newer", 3: "c", 4: "d", 5: "e"}
-    assert S.compact_releases(spark, table) == 1
 
 
 def test_late_and_repeated_records_count_on_their_day(spark, scratch_dir):
