@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,16 @@ def _free_name(docs: DataFrame, name: str) -> str:
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a number for each row, and its name: ids may be missing or repeat, so decisions are applied by number.
 
-    The numbers are written, as Spark could give a row another one when it reads ``docs`` again."""
+    The number is a 64-bit hash of a row's file and place there, which stay the same whenever Spark reads it; documents that do not
+    come straight from files are written first."""
+    try:
+        source = docs.metadataColumn("_metadata")
+        docs.select(source)
+    except AnalysisException:
+        docs = materialise(docs, "numbered-documents")
+        source = docs.metadataColumn("_metadata")
     number = _free_name(docs, "row")
-    return materialise(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents"), number
+    return docs.withColumn(number, F.xxhash64(source["file_path"], source["row_index"])), number
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
