@@ -68,3 +68,10 @@ def test_packed_pieces_hold_every_document(spark, folder):
 def test_no_documents(spark, folder):
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs(spark, []), folder).count() == 0
+
+
+def test_documents_read_from_files_keep_their_numbers(spark, folder, tmp_path):
+    text = prose(5, 200)
+    docs(spark, [(None, text), (None, text), (3, text), (4, "other words")]).write.parquet(f"{tmp_path}/documents.parquet")
+    left = result(pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), folder))
+    assert len(left) == 2 and (4, "other words") in left
