@@ -28,10 +28,13 @@ def _free_name(docs: DataFrame, name: str) -> str:
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a number for each row, and its name: ids may be missing or repeat, so decisions are applied by number.
+    """``docs`` with a number for each row, and the number's name, by which decisions are applied.
 
-    The number is a 64-bit hash of a row's file and place there, which stay the same whenever Spark reads it; documents that do not
-    come straight from files are written first."""
+    Ids are the numbers if every row has one of its own. If some are missing or repeat, the number is a 64-bit hash of the row's file
+    and place there, which stay the same whenever Spark reads it; documents that do not come straight from files are then written first."""
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").isEmpty():
+        number = _free_name(docs, "row")
+        return docs.withColumn(number, F.col("doc_id")), number
     try:
         source = docs.metadataColumn("_metadata")
         docs.select(source)
