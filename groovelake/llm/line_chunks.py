@@ -1,52 +1,104 @@
-"""Removal of multi-line passages that repeat across a corpus, found by pairs of neighbouring lines."""
+"""Removal of multi-line passages that repeat across a corpus, found by content-defined chunks of lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovelake.llm.batches import read_table
+from groovelake.llm.batches import materialise, read_table
 from groovelake.llm.expressions import let
 
+PRIME = (1 << 31) - 1
+BASE = 1_000_003
+
+
+def line_chunks(text: Column) -> Column:
+    """Cut a text into chunks of two or more lines: an array of (first, last, body, seam), places from 0.
+
+    A hash rolls over the hashes of the lines, two at a time, and a chunk starts where it is lower than at both neighbours. So the
+    lines around a boundary decide it, not its place in the text, and two boundaries are never one line apart. Blank lines do not
+    count. ``seam`` holds what lies between a chunk and the next one, with the first line of that. A text of fewer lines has no chunk."""
+    joined = lambda lines, first, last: F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+
+    def chunks(lines: Column, filled: Column, starts: Column) -> Column:
+        first = lambda j: F.get(filled, F.get(starts, j))
+        last = lambda j: F.get(filled, F.coalesce(F.get(starts, j + 1), F.size(filled)) - 1)
+        return F.transform(starts, lambda _, j: F.struct(
+            first(j).alias("first"), last(j).alias("last"), joined(lines, first(j), last(j)).alias("body"),
+            joined(lines, last(j) + 1, first(j + 1)).alias("seam")))
+
+    def starts(rolled: Column) -> Column:
+        lowest = lambda k: (F.get(rolled, k) < F.get(rolled, k - 1)) & (F.get(rolled, k) <= F.get(rolled, k + 1))
+        return F.filter(F.sequence(F.lit(0), F.size(rolled) - 1), lambda k: (k == 0) | (k.between(2, F.size(rolled) - 2) & lowest(k)))
+
+    def of_filled(lines: Column, filled: Column) -> Column:
+        hashes = F.transform(filled, lambda place: F.pmod(F.xxhash64(F.get(lines, place)), F.lit(PRIME)))
+        rolled = let(hashes, lambda all_: F.transform(all_, lambda h, k: (F.get(all_, k - 1) * BASE + h) % PRIME))
+        return F.when(F.size(filled) > 1, let(let(rolled, starts), lambda found: chunks(lines, filled, found)))
+
+    return let(F.split(text, "\n", -1), lambda lines: let(_filled(lines), lambda filled: of_filled(lines, filled)))
+
 
 def line_pairs(text: Column) -> Column:
-    """Each line of a text with the next one: an array of (first, last, hash), places from 0.
+    """Each line of a text with the next one: an array of (first, last, body), places from 0.
 
-    Blank lines do not count as lines of a pair, but those between its two lines belong to it. Every passage with two lines
-    that are not blank thus holds a pair, and it has the same pairs wherever it stands."""
+    Blank lines do not count as lines of a pair, but those between its two lines belong to it."""
     def pairs(lines: Column) -> Column:
-        filled = F.filter(F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull())
-        pair = lambda first, last: F.struct(first.alias("first"), last.alias("last"), F.unhex(F.sha2(
-            F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"), 256)).alias("hash"))
-        return let(filled, lambda places: F.transform(
+        pair = lambda first, last: F.struct(
+            first.alias("first"), last.alias("last"), F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").alias("body"))
+        return let(_filled(lines), lambda places: F.transform(
             F.slice(places, 1, F.greatest(F.size(places) - 1, F.lit(0))), lambda first, k: pair(first, F.get(places, k + 1))))
 
     return let(F.split(text, "\n", -1), pairs)
 
 
+def _filled(lines: Column) -> Column:
+    """The places of the lines that are not blank."""
+    return F.filter(F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull())
+
+
+def _copies(passages: DataFrame) -> DataFrame:
+    """The places of passages (place, body) that occur earlier, each with its first occurrence: (place, kept).
+
+    Hashes find the candidates; then the bytes of each are compared with those of the first."""
+    hashed = passages.withColumn("hash", F.unhex(F.md5("body")))
+    repeated = hashed.groupBy("hash").agg(F.count("*").alias("copies"), F.min("place").alias("kept")).where("copies > 1")
+    candidates = materialise(hashed.join(repeated.select("hash", "kept"), "hash"), "repeated-lines")
+    originals = candidates.where("place <=> kept").groupBy("hash").agg(F.first("body").alias("original"))
+    return candidates.where("not place <=> kept").join(originals, "hash").where("body = original").select("place", "kept")
+
+
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages of two or more lines that occur earlier, by doc_id and place.
 
-    A line goes if it and a neighbour stand together earlier, byte for byte (by SHA-256); so a repeated passage goes from its first to
-    its last line, whatever surrounds it. Lines that repeat alone stay, and so do blank lines outside such passages.
+    First, chunks that occur earlier go, byte for byte. Then these matches grow line by line, and passages too short to hold a whole
+    chunk go as well: of the rest, a line goes if it and a neighbour stand together earlier. So a repeated passage goes from its first
+    to its last line, whatever surrounds it. Lines that repeat alone stay, and so do blank lines outside such passages.
     Where a pair overlaps its own first occurrence, as in a run of equal lines, that occurrence stays whole.
 
     Keeps all columns; adds ``n_lines`` and ``n_removed`` (lines), which replace columns of those names.
-    A NULL text stays NULL and has no lines; an empty text is one empty line. Rows equal in
+    A NULL text stays NULL and has no lines; an empty text is one empty line; an empty table stays empty. Rows equal in
     doc_id and text are one document: they keep and lose the same lines. NULL ids come first."""
     docs = docs.drop("n_lines", "n_removed")
     with_key = docs.select("*", F.xxhash64("text").alias("__text"))
-    places = docs.where(F.col("text").contains("\n")).select(
-        "doc_id", F.xxhash64("text").alias("__text"), F.explode(line_pairs(F.col("text"))).alias("pair"),
-    ).select("pair.hash", F.struct("doc_id", "__text", "pair.first", "pair.last").alias("place"))
-    repeated = places.groupBy("hash").agg(F.count("*").alias("copies"), F.min("place").alias("kept")).where("copies > 1").select("hash", "kept")
-    place, kept = F.col("place"), F.col("kept")
-    same_text = place["doc_id"].eqNullSafe(kept["doc_id"]) & (place["__text"] == kept["__text"])
+    chunks = materialise(docs.where(F.col("text").contains("\n")).select(
+        "doc_id", F.xxhash64("text").alias("words"), F.explode(line_chunks(F.col("text"))).alias("chunk"),
+    ).select(F.struct("doc_id", "words", "chunk.first", "chunk.last").alias("place"), "chunk.body", "chunk.seam"), "line-chunks")
+    copied = materialise(_copies(chunks.select("place", "body")).select("place").distinct(), "repeated-chunks")
+    # Pairs inside a copied chunk also stand in its first occurrence, so only the one that leads out of it is still open.
+    place = F.col("place")
+    rest = chunks.join(copied.withColumn("gone", F.lit(True)), "place", "left").select("place", F.when(F.col("gone"), place["last"]).otherwise(
+        place["first"]).alias("start"), F.concat_ws("\n", F.when(F.col("gone"), F.substring_index("body", "\n", -1)).otherwise(F.col("body")), "seam").alias("lines"))
+    pairs = rest.select("place", "start", F.explode(line_pairs(F.col("lines"))).alias("pair")).select(F.struct(
+        place["doc_id"].alias("doc_id"), place["words"].alias("words"), (F.col("start") + F.col("pair.first")).alias("first"),
+        (F.col("start") + F.col("pair.last")).alias("last")).alias("place"), "pair.body")
+    kept = F.col("kept")
+    same_text = place["doc_id"].eqNullSafe(kept["doc_id"]) & (place["words"] == kept["words"])
     first = F.when(same_text, F.greatest(place["first"], kept["last"] + 1)).otherwise(place["first"])
     removed = (
-        places.join(repeated, "hash").where(~place.eqNullSafe(kept))
-        .groupBy(place["doc_id"].alias("__doc"), place["__text"].alias("__hash"))
-        .agg(F.array_sort(F.collect_set(F.struct(place["last"].alias("last"), first.alias("first")))).alias("__pairs"))
+        _copies(pairs).select("place", first.alias("first")).unionByName(copied.select("place", place["first"].alias("first")))
+        .groupBy(place["doc_id"].alias("__doc"), place["words"].alias("__hash"))
+        .agg(F.array_sort(F.collect_set(F.struct(place["last"].alias("last"), F.col("first")))).alias("__pairs"))
         .select("__doc", "__hash", _apart(F.col("__pairs")).alias("__cuts"))
     )
     lines = F.split("text", "\n", -1)

@@ -1,10 +1,12 @@
 """Phrase search, repeated passages, line chunks and near duplicates against plain versions."""
 
+import random
 import re
 
 from corpora import frame, prose
+from pyspark.sql import functions as F
 
-from groovelake.llm.line_chunks import drop_repeated_chunks
+from groovelake.llm.line_chunks import drop_repeated_chunks, line_chunks
 from groovelake.llm.near_duplicates import near_duplicate_classes
 from groovelake.llm.phrases import build_index, contamination, search
 from groovelake.llm.repeated_passages import drop_repeated_passages
@@ -69,6 +71,36 @@ def test_near_matches_stay_within_a_document(spark):
     assert {(r.doc, r.kind) for r in found.collect()} == {(0, "near")}
 
 
+def test_line_chunks_do_not_depend_on_their_place(spark):
+    text = prose(14, 1200)
+    rows = [(1, text), (2, "one more\n" + text + "\nlast"), (3, "\n\nalone\n"), (4, "a\n\nb"), (5, ""), (6, None), (7, "x\n" * 9)]
+    got = {r.doc_id: r.chunks for r in frame(spark, rows).select("doc_id", line_chunks(F.col("text")).alias("chunks")).collect()}
+    assert "\n".join(c.body for c in got[1]) == text and all(c.last > c.first for c in got[1])
+    assert len(got[1]) > 20 and {c.body for c in got[1][1:-1]} <= {c.body for c in got[2]}
+    assert [c.body for c in got[4]] == ["a\n\nb"] and [len(got[i] or []) for i in (3, 5, 6, 7)] == [0, 0, 0, 1]
+
+
+def test_repeated_lines_match_a_plain_scan(spark):
+    lines = prose(15, 1200).split("\n")
+    chance = random.Random(16)
+    rows = [(None, "\n".join(lines[:9])), (-1, None), (-2, "")]
+    for i in range(60):
+        parts = [lines[a:a + chance.randint(1, 12)] for a in chance.choices(range(90), k=4)]
+        rows.append((i, "\n".join(line for part in parts for line in [*part, *chance.choice([[], [""], [f"own {i}"]])])))
+    rows += [rows[7], (100, "\n".join(lines * 30))]
+    seen, want = {}, set()
+    for doc_id, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0] or 0)):
+        own = text.split("\n") if text is not None else []
+        filled, gone = [i for i, line in enumerate(own) if line.strip()], set()
+        for a, b in zip(filled, filled[1:]):
+            first = seen.setdefault(tuple(own[a:b + 1]), (doc_id, a, b))
+            if first != (doc_id, a, b):
+                gone |= set(range(max(a, first[2] + 1) if first[0] == doc_id else a, b + 1))
+        want.add((doc_id, None if text is None else "\n".join(line for i, line in enumerate(own) if i not in gone), len(own), len(gone)))
+    assert {tuple(r) for r in drop_repeated_chunks(frame(spark, rows)).collect()} == want
+    assert drop_repeated_chunks(frame(spark, [])).count() == 0
+
+
 def test_repeated_chunks_go_and_single_lines_stay(spark):
     passage = prose(11, 240)
     rows = [(1, prose(12, 60) + "\n" + passage + "\nend"), (2, "start\n" + passage + "\n" + prose(13, 60)), (3, "end"), (4, None), (5, ""), (6, "end"), (None, "a\nb")]
