@@ -40,12 +40,13 @@ def line_chunks(text: Column) -> Column:
 
 
 def line_pairs(text: Column) -> Column:
-    """Each line of a text with the next one: an array of (first, last, body), places from 0.
+    """Each line of a text with the next one: an array of (first, last, hash), places from 0.
 
     Blank lines do not count as lines of a pair, but those between its two lines belong to it."""
     def pairs(lines: Column) -> Column:
         pair = lambda first, last: F.struct(
-            first.alias("first"), last.alias("last"), F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").alias("body"))
+            first.alias("first"), last.alias("last"),
+            F.unhex(F.substring(F.sha2(F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"), 256), 1, 32)).alias("hash"))
         return let(_filled(lines), lambda places: F.transform(
             F.slice(places, 1, F.greatest(F.size(places) - 1, F.lit(0))), lambda first, k: pair(first, F.get(places, k + 1))))
 
@@ -57,22 +58,19 @@ def _filled(lines: Column) -> Column:
     return F.filter(F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull())
 
 
-def _copies(passages: DataFrame) -> DataFrame:
-    """The places of passages (place, body) that occur earlier, each with its first occurrence: (place, kept).
+def _repeated(passages: DataFrame) -> DataFrame:
+    """The hashes that several rows of (place, hash) share, each with its first place: (hash, kept).
 
-    Hashes find the candidates; then the bytes of each are compared with those of the first."""
-    hashed = passages.withColumn("hash", F.unhex(F.md5("body")))
-    repeated = hashed.groupBy("hash").agg(F.count("*").alias("copies"), F.min("place").alias("kept")).where("copies > 1")
-    candidates = materialise(hashed.join(repeated.select("hash", "kept"), "hash"), "repeated-lines")
-    originals = candidates.where("place <=> kept").groupBy("hash").agg(F.first("body").alias("original"))
-    return candidates.where("not place <=> kept").join(originals, "hash").where("body = original").select("place", "kept")
+    They are written, so that Spark knows their number when it plans a join with them."""
+    return materialise(passages.groupBy("hash").agg(F.count("*").alias("copies"), F.min("place").alias("kept")).where("copies > 1").select(
+        "hash", "kept"), "repeated-hashes")
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages of two or more lines that occur earlier, by doc_id and place.
 
-    First, chunks that occur earlier go, byte for byte. Then these matches grow line by line, and passages too short to hold a whole
-    chunk go as well: of the rest, a line goes if it and a neighbour stand together earlier. So a repeated passage goes from its first
+    First, chunks that occur earlier go: hashes find them, and their bytes are compared. Then these matches grow line by line, and passages
+    too short to hold a whole chunk go as well: of the rest, a line goes if it and a neighbour stand together earlier, by 128-bit hashes. So a repeated passage goes from its first
     to its last line, whatever surrounds it. Lines that repeat alone stay, and so do blank lines outside such passages.
     Where a pair overlaps its own first occurrence, as in a run of equal lines, that occurrence stays whole.
 
@@ -83,20 +81,25 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     with_key = docs.select("*", F.xxhash64("text").alias("__text"))
     chunks = materialise(docs.where(F.col("text").contains("\n")).select(
         "doc_id", F.xxhash64("text").alias("words"), F.explode(line_chunks(F.col("text"))).alias("chunk"),
-    ).select(F.struct("doc_id", "words", "chunk.first", "chunk.last").alias("place"), "chunk.body", "chunk.seam"), "line-chunks")
-    copied = materialise(_copies(chunks.select("place", "body")).select("place").distinct(), "repeated-chunks")
+    ).select(F.struct("doc_id", "words", "chunk.first", "chunk.last").alias("place"), F.xxhash64("chunk.body").alias("hash"), "chunk.body",
+             line_pairs(F.concat_ws("\n", "chunk.body", "chunk.seam")).alias("pairs")), "line-chunks")
+    repeated = _repeated(chunks)
+    # The hashes alone are small enough to reach the texts in most corpora; where they are not, both joins share one shuffle.
+    candidates = materialise(chunks.select("hash", "place", "body").join(repeated.select("hash"), "hash", "left_semi").join(repeated, "hash"), "repeated-chunks")
+    originals = candidates.where("place <=> kept").groupBy("hash").agg(F.first("body").alias("original"))
+    copied = materialise(candidates.where("not place <=> kept").join(originals, "hash").where("body = original").select("place").distinct(), "copied-chunks")
     # Pairs inside a copied chunk also stand in its first occurrence, so only the one that leads out of it is still open.
     place = F.col("place")
-    rest = chunks.join(copied.withColumn("gone", F.lit(True)), "place", "left").select("place", F.when(F.col("gone"), place["last"]).otherwise(
-        place["first"]).alias("start"), F.concat_ws("\n", F.when(F.col("gone"), F.substring_index("body", "\n", -1)).otherwise(F.col("body")), "seam").alias("lines"))
-    pairs = rest.select("place", "start", F.explode(line_pairs(F.col("lines"))).alias("pair")).select(F.struct(
-        place["doc_id"].alias("doc_id"), place["words"].alias("words"), (F.col("start") + F.col("pair.first")).alias("first"),
-        (F.col("start") + F.col("pair.last")).alias("last")).alias("place"), "pair.body")
+    rest = chunks.select("place", "pairs").join(copied.withColumn("gone", F.lit(True)), "place", "left").select("place", F.explode(F.filter(
+        "pairs", lambda pair: F.col("gone").isNull() | (place["first"] + pair["last"] > place["last"]))).alias("pair"))
+    pairs = rest.select(F.struct(
+        place["doc_id"].alias("doc_id"), place["words"].alias("words"), (place["first"] + F.col("pair.first")).alias("first"),
+        (place["first"] + F.col("pair.last")).alias("last")).alias("place"), "pair.hash")
     kept = F.col("kept")
     same_text = place["doc_id"].eqNullSafe(kept["doc_id"]) & (place["words"] == kept["words"])
     first = F.when(same_text, F.greatest(place["first"], kept["last"] + 1)).otherwise(place["first"])
     removed = (
-        _copies(pairs).select("place", first.alias("first")).unionByName(copied.select("place", place["first"].alias("first")))
+        pairs.join(_repeated(pairs), "hash").where("not place <=> kept").select("place", first.alias("first")).unionByName(copied.select("place", place["first"].alias("first")))
         .groupBy(place["doc_id"].alias("__doc"), place["words"].alias("__hash"))
         .agg(F.array_sort(F.collect_set(F.struct(place["last"].alias("last"), F.col("first")))).alias("__pairs"))
         .select("__doc", "__hash", _apart(F.col("__pairs")).alias("__cuts"))
