@@ -42,7 +42,7 @@ def matches(text: Column, pattern: str, group: int = 0, context: int = 0) -> Col
     """Leftmost non-overlapping matches: an array of (start, stop, value, before).
 
     Places count code points from 0. ``value`` is the match's ``group``; ``before`` the last ``context``
-    characters between the previous match and this one. Java's own split and find give the gaps and the matches, so
+    characters before this match, back to where the previous one starts. Java's own split and find give the gaps and the matches, so
     the places follow from their lengths."""
 
     def of_gaps(gaps: Column) -> Column:
@@ -54,7 +54,7 @@ def matches(text: Column, pattern: str, group: int = 0, context: int = 0) -> Col
                     F.get(before, i) + F.length(F.get(gaps, i)),
                     lambda start: F.struct(
                         start.alias("start"), (start + F.length(m)).alias("stop"), F.get(values, i).alias("value"),
-                        (F.right(F.get(gaps, i), F.lit(context)) if context else F.lit("")).alias("before")))))))
+                        (F.right(F.concat(F.coalesce(F.get(found, i - 1), F.lit("")), F.get(gaps, i)), F.lit(context)) if context else F.lit("")).alias("before")))))))
 
     empty = F.array().cast("array<struct<start:bigint,stop:bigint,value:string,before:string>>")
     return F.when(F.coalesce(F.regexp_like(text, F.lit(pattern)), F.lit(False)), let(F.split(text, pattern, -1), of_gaps)).otherwise(empty)

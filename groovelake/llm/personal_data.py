@@ -15,13 +15,20 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Any other run with a digit that is long enough to name a person, an account or a device.
-TOKEN = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]*+[0-9])[A-Za-z0-9@._+-]{5,}+"
+# What else may name a person, an account or a device: groups of digits, words that start with a capital letter, and
+# strings with a digit or a sign inside. A candidate takes in any known form that starts with it.
+_WORD, _SIGN = r"[\p{L}\p{M}0-9]", "[@._%+-]"
+_JOINED = rf"(?!{_WORD}|[@_%+]|[.-]{_WORD})"
+_NAME = rf"\p{{Lu}}[\p{{L}}\p{{M}}]*+{_JOINED}"
+_GROUPS = r"\(?[0-9]++(?:(?:[\x20.-]|\x20?\(|\)[\x20-]?)[0-9]++)++"
+_HANDLE = rf"(?=[\p{{L}}\p{{M}}]*+(?:[0-9]|{_SIGN}++{_WORD})){_WORD}++(?:{_SIGN}++{_WORD}++)*+"
+CANDIDATE = rf"(?<![\p{{L}}\p{{M}}0-9@._%+-])(?:{PHONE}|{_GROUPS}|{_NAME}(?:\x20{_NAME})*+|{_HANDLE})"
 BASE_KINDS = ("email", "ip", "card", "phone")
-CONTEXT = 48
+CONTEXT = 200
 ROUNDS = 3
 MIN_SUPPORT = 3
 CONFIDENCE = 0.9
+SALTS = 16
 
 
 def _byte_parts(value: Column) -> Column:
@@ -42,38 +49,51 @@ def _passes_luhn(value: Column) -> Column:
     return let(F.regexp_replace(value, "[^0-9]", ""), valid)
 
 
+def _with_pattern(found: Column) -> Column:
+    """Spans whose ``before`` is cut down to the two words before them, in lower case and one space apart."""
+    words = lambda before: F.regexp_replace(F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1)), r"\s+", " ")
+    return F.transform(found, lambda s: s.withField("before", words(s["before"])))
+
+
+def _looked_up(edges: DataFrame, table: DataFrame, key: str, other: str, how: str = "inner") -> DataFrame:
+    """Join ``edges`` with one row per ``key``, the edges of a frequent key spread over ``SALTS`` tasks by their ``other`` end."""
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+    return edges.withColumn("salt", F.pmod(F.xxhash64(other), F.lit(SALTS))).join(copies, [key, "salt"], how).drop("salt")
+
+
 def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, min_support: float = MIN_SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """Find personal identifiers in ``docs`` (doc_id, text): doc_id, ``base`` and ``added`` spans for each row.
 
     ``base`` holds e-mail and IP addresses, card and phone numbers. They are the seeds: the two words before
-    a seed make a pattern. In each round a pattern scores the mean score of the distinct values it introduces, if their
-    sum reaches ``min_support``, and a value the best score of its patterns; seeds keep 1. Other strings with digits whose
-    score reaches ``confidence`` are ``added``. NULL and empty texts have no spans. Repeated rows are answered each;
-    an empty table gives no rows."""
+    a seed make a pattern. Candidates are groups of digits, capitalised words, and strings with a digit or a sign inside, such
+    as ``555 010 1234``, ``Jo Doe`` and ``jo.doe``; plain words in lower case are none. In each round a pattern scores the mean
+    score of the distinct values it introduces, if their sum reaches ``min_support``, and a value the best score of its patterns;
+    seeds keep 1. Candidates whose score reaches ``confidence`` are ``added``, wherever they stand after two words. NULL and empty texts
+    have no spans. Repeated rows are answered each; other columns are ignored; an empty table gives no rows."""
     text = F.coalesce("text", F.lit(""))
     digits = lambda value: F.length(F.regexp_replace(value, "[^0-9]", "")).between(9, 15)
     found = materialise(
         docs.select(
             F.monotonically_increasing_id().alias("row"), "doc_id",
-            F.array_sort(F.concat(
+            _with_pattern(F.array_sort(F.concat(
                 spans(text, "email", 0, EMAIL, context=CONTEXT), spans(text, "ip", 1, IP, _byte_parts, context=CONTEXT),
                 spans(text, "card", 2, CARD, _passes_luhn, context=CONTEXT), spans(text, "phone", 3, PHONE, digits, context=CONTEXT),
-            )).alias("base"),
-            spans(text, "identifier", 4, TOKEN, context=CONTEXT).alias("tokens"),
-        ).select("row", "doc_id", "base", beside(F.col("base"), F.col("tokens"), 4).alias("tokens")), "personal-spans")
-    words = F.lower(F.regexp_extract("span.before", r"(\S+\s+\S+)\s*$", 1))
-    places = found.select("row", F.explode(F.concat("base", "tokens")).alias("span")).select(
-        "row", "span", F.regexp_replace(words, r"\s+", " ").alias("pattern"), F.xxhash64("span.value").alias("value"), (F.col("span.rank") < 4).alias("seed"))
-    edges = materialise(places.where("pattern != ''").groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "personal-graph")
+            ))).alias("base"),
+            _with_pattern(spans(text, "identifier", 4, CANDIDATE, context=CONTEXT)).alias("candidates"),
+        ).select("row", "doc_id", "base", beside(F.col("base"), F.col("candidates"), 4).alias("candidates")), "personal-spans")
+    places = found.select("row", F.explode(F.concat("base", "candidates")).alias("span")).where("span.before != ''").select(
+        "row", "span", F.xxhash64("span.before").alias("pattern"), F.xxhash64("span.value").alias("value"), (F.col("span.rank") < 4).alias("seed"))
+    edges = materialise(places.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "personal-graph")
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
         patterns = scored.groupBy("pattern").agg(F.sum("score").alias("support"), F.avg("score").alias("trust")).where(
             F.col("support") >= min_support).select("pattern", "trust")
-        values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("trust"))
-        scored = materialise(edges.join(values, "value", "left").select(
+        values = _looked_up(edges, patterns, "pattern", "value").groupBy("value").agg(F.max("trust").alias("trust"))
+        scored = materialise(_looked_up(edges, values, "value", "pattern", "left").select(
             "pattern", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))).alias("score")), "personal-graph")
-    trusted = scored.where(~F.col("seed") & (F.col("score") >= confidence)).select("value").distinct()
-    added = places.where(~F.col("seed")).join(trusted, "value").groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("added"))
+    # Written first, so that Spark knows how few they are before it would shuffle all candidates.
+    trusted = materialise(scored.where(~F.col("seed") & (F.col("score") >= confidence)).select("value").distinct(), "personal-values")
+    added = _looked_up(places.where(~F.col("seed")), trusted, "value", "row").groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("added"))
     return found.join(added, "row", "left").select("doc_id", "base", F.coalesce("added", F.slice("base", 1, 0)).alias("added"))
 
 

@@ -72,3 +72,18 @@ def test_contexts_of_known_identifiers_reveal_new_ones(spark):
     rows = [(i, f"please call me +1 555 010 {1000 + i} today") for i in range(40)] + [(99, "please call me EXT-4711 today"), (98, "room EXT-4712 today")]
     got = {r.doc_id: r for r in find_personal_data(frame(spark, rows)).collect()}
     assert base(got[99].added) == [("identifier", 15, 23)] and not got[98].added
+
+
+def test_patterns_reveal_spaced_numbers_and_names(spark):
+    hidden = {90: "555 010 1234", 91: "JohnDoe", 92: "Jo Doe", 93: "jo.doe", 94: "7", 95: "Zoë"}
+    rows = [(i, f"Please call me +1 555 010 {1000 + i} today") for i in range(80)] + [(i, f"Call me. Please call me {v}, Bob") for i, v in hidden.items()]
+    rows += [(200, "Please call me later or +1 (555) - 010 - 7777 - 1"), (201, None), (202, "")]
+    got = {r.doc_id: r for r in find_personal_data(frame(spark, rows)).collect()}
+    assert {i: [s.value for s in got[i].added] for i in hidden} == {i: [v] for i, v in hidden.items()}
+    assert not got[200].added and base(got[200].base) == [("phone", 24, 49)] and not got[201].added and not got[202].added
+
+
+def test_a_pattern_that_mostly_introduces_other_words_reveals_nothing(spark):
+    rows = [(i, f"see you +1 555 010 {1000 + i} today") for i in range(9)] + [(100 + i, f"see you {'ABCDEFGH'[i]}ville today") for i in range(8)]
+    assert not any(r.added for r in find_personal_data(frame(spark, rows)).collect())
+    assert find_personal_data(frame(spark, [])).count() == 0
