@@ -5,7 +5,6 @@ that sample. Parsing a document greedily into such matches takes few phrases in
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovelake.llm.batches import held_out, read_table, sampled, slices
+from groovelake.llm.batches import held_out, read_table, slices
 
 SAMPLE_DOCUMENTS = 60
-SAMPLE_CHARS = 40_000
-SYMBOLS = 80
+SAMPLE_BYTES = 40_000
 SEGMENT = 1024
 UNKNOWN = "und"
+_SPACES = bytes(32 if 9 <= b <= 13 else b for b in range(256))
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -53,43 +52,40 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return moves
 
 
-def _points(text: str) -> np.ndarray:
-    """Lower-case code points; those beyond the basic plane count as 0, white space as one space."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    points = np.where(points < 65536, points, 0)
-    return np.where((points >= 9) & (points <= 13), 32, points)
+def _symbols(text: str) -> np.ndarray:
+    """The text in lower case as bytes of UTF-8, which give every script an alphabet of less than 256 symbols; white space as one kind of space."""
+    return np.frombuffer(text.lower().encode("utf-8", "surrogatepass").translate(_SPACES), np.uint8)
 
 
 class CrossParser:
-    """Counts the phrases that each language's sample needs for a text."""
+    """Counts the phrases that each language's sample needs for a text. Each language has an alphabet of its own."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in samples]
-        points = [_points(text) for _, text in samples]
-        common = Counter(np.concatenate(points).tolist()).most_common(SYMBOLS - 1)
-        self.symbol = np.zeros(65536, np.int32)  # 0: a character that no sample holds
-        self.symbol[[point for point, _ in common]] = np.arange(1, len(common) + 1)
-        tables, first, self.first = [], 0, []
-        for own in points:
-            moves = suffix_automaton([s for s in self.symbol[own].tolist() if s])
+        self.alphabets, self.widths, self.tables = [], [], []
+        for _, text in samples:
+            own = _symbols(text)
+            held = np.unique(own)
+            alphabet = np.zeros(256, np.int32)  # 0: a byte that the sample lacks
+            alphabet[held] = np.arange(1, len(held) + 1)
+            moves = suffix_automaton(alphabet[own].tolist())
             # An entry is twice the next state, plus 1 where a phrase ended and the next one begins.
-            start = np.full(SYMBOLS, 2 * first + 1, np.int32)
+            start = np.ones(len(held) + 1, np.int32)
             for symbol, state in moves[0].items():
-                start[symbol] = 2 * (first + state) + 1
+                start[symbol] = 2 * state + 1
             table = np.tile(start, (len(moves), 1))
             rows = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
-            table[rows, [s for m in moves for s in m]] = [2 * (first + t) for m in moves for t in m.values()]
+            table[rows, [s for m in moves for s in m]] = [2 * t for m in moves for t in m.values()]
             table[0] = start
-            tables.append(table)
-            self.first.append(first)
-            first += len(moves)
-        self.table = np.concatenate(tables).ravel()
-        self.cost = np.log2([max(2, len(text)) for _, text in samples])
+            self.alphabets.append(alphabet)
+            self.widths.append(len(held) + 1)
+            self.tables.append(table.ravel())
+        self.cost = np.log2([max(2, len(_symbols(text))) for _, text in samples])
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases by language and text, and characters by text. Segments of ``SEGMENT`` characters are
+        """Phrases by language and text, and bytes by text. Segments of ``SEGMENT`` bytes are
         parsed side by side, each from a new phrase on."""
-        symbols = [self.symbol[_points(text)] for text in texts]
+        symbols = [_symbols(text) for text in texts]
         size = np.fromiter(map(len, symbols), np.int64, len(symbols))
         flat = np.concatenate(symbols)
         pieces = -(-size // SEGMENT)
@@ -100,12 +96,13 @@ class CrossParser:
         order = np.argsort(-length, kind="stable")
         starts, length, text_of = starts[order], length[order], text_of[order]
         active = np.searchsorted(-length, -np.arange(1, length.max(initial=0) + 1), side="right")
-        counts = np.zeros((len(self.first), len(texts)))
-        for language, first in enumerate(self.first):
-            state = np.full(len(starts), first, np.int32)
+        counts = np.zeros((len(self.tables), len(texts)))
+        for language, (alphabet, width, table) in enumerate(zip(self.alphabets, self.widths, self.tables, strict=True)):
+            own = alphabet[flat]
+            state = np.zeros(len(starts), np.int32)
             found = np.zeros(len(starts), np.int32)
             for step, n in enumerate(active):
-                move = self.table[state[:n] * SYMBOLS + flat[starts[:n] + step]]
+                move = table[state[:n] * width + own[starts[:n] + step]]
                 found[:n] += move & 1
                 state[:n] = move >> 1
             counts[language] = np.bincount(text_of, found, len(texts))
@@ -113,7 +110,7 @@ class CrossParser:
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language whose sample needs the fewest phrases, weighted by the bits that point to
-        a place in it, and a score: the share of the evidence for it, by characters."""
+        a place in it, and a score: the share of the evidence for it, by bytes."""
         counts, size = self.phrases(texts)
         bits = counts * self.cost[:, None] / np.maximum(size, 1)
         best = bits.argmin(axis=0)
@@ -128,31 +125,33 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def language_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
-                     sample_chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
-    """For each language, up to ``sample_chars`` characters from about ``sample_documents`` labelled documents,
-    chosen by a hash of their id and cut to a share each. The held-out quarter is never used."""
+                     sample_bytes: int = SAMPLE_BYTES) -> tuple[tuple[str, str], ...]:
+    """For each language, whole texts of labelled documents, up to about ``sample_bytes`` bytes in all.
+
+    About ``sample_documents`` rows of at most a quarter of those bytes are drawn by a hash of their id, and taken in the order of the hash.
+    Only a language that has no such row gets the beginnings of longer texts. The held-out quarter is never used."""
+    short = F.octet_length("text") <= sample_bytes // 4
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out() & F.col("doc_id").isNotNull())
-    rows = []
-    for lang, total in sorted((r.lang, r["count"]) for r in known.groupBy("lang").count().collect()):
-        own = sampled(known.where(F.col("lang") == lang), "doc_id", sample_documents, total)
-        rows.append(own.select("lang", "doc_id", F.substring("text", 1, sample_chars // 10).alias("text")))
-    if not rows:
-        return ()
-    every = rows[0]
-    for more in rows[1:]:
-        every = every.unionByName(more)
+    chosen = F.lit(False)
+    for lang, n_short, total in known.groupBy("lang").agg(F.count_if(short), F.count("*")).collect():
+        share = int(min(1, sample_documents / (n_short or total)) * (1 << 32))
+        own = (F.col("lang") == lang) & (F.col("place") < share)
+        chosen = chosen | (own & short if n_short else own)
+    rows = known.select("lang", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)).alias("place"), "text").where(chosen)
     texts: dict[str, list[str]] = {}
-    for row in sorted(every.collect()):
-        texts.setdefault(row.lang, []).append(row.text)
-    share = lambda own: max(sample_chars // len(own), 500)
-    return tuple((lang, "\n".join(t[:share(own)] for t in own)[:sample_chars]) for lang, own in texts.items())
+    held: dict[str, int] = {}
+    for lang, _, text in sorted(rows.select("lang", "place", F.substring("text", 1, sample_bytes).alias("text")).collect()):
+        if held.get(lang, 0) < sample_bytes:
+            texts.setdefault(lang, []).append(text)
+            held[lang] = held.get(lang, 0) + len(text.encode("utf-8", "surrogatepass"))
+    return tuple((lang, "\n".join(own)) for lang, own in texts.items())
 
 
 def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) for every row of ``docs`` (doc_id, text), from the whole text alone.
 
     NULL texts, texts without a letter, and all texts if there are no samples get ``und`` and 0. Ties
-    go to the language that sorts first. Repeated rows are answered each; an empty table gives no rows."""
+    go to the language that sorts first. Repeated rows are answered each, other columns are ignored; an empty table gives no rows."""
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

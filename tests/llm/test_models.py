@@ -66,6 +66,24 @@ def test_language_on_held_out_documents(spark):
     assert [(r.doc_id, r.lang_pred) for r in odd.collect()] == [(1, "und"), (2, "und"), (None, "en")]
 
 
+def test_languages_of_many_scripts_keep_all_their_characters(spark):
+    """Made-up languages: two share 600 ideographs in different orders, two use letters beyond the basic plane."""
+    def text(first, letters, step, seed, words):
+        chance = random.Random(seed)
+        starts = [chance.randrange(letters) for _ in range(words)]
+        return " ".join("".join(chr(first + (start + k * step) % letters) for k in range(4)) for start in starts)
+
+    made = {"aa": (0x4E00, 600, 1), "ab": (0x4E00, 600, 7), "ba": (0x10330, 26, 1), "bb": (0x10400, 26, 1), "ca": (0x61, 26, 3)}
+    rows = [(i, lang, text(*made[lang], i, 150)) for i, lang in enumerate(sorted(made) * 24)] + [(1000, "dd", "wxyz " * 20_000), (1004, "dd", "wxyz " * 20_000)]
+    docs = frame(spark, rows, "doc_id long, lang string, text string")
+    samples = language.language_samples(docs)
+    assert [lang for lang, _ in samples] == [*made, "dd"]
+    got = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, samples).collect()}
+    assert got == {i: lang for i, lang, _ in rows}
+    empty = docs.where("doc_id < 0")
+    assert language.language_samples(empty) == () and language.identify_languages(empty, ()).count() == 0
+
+
 def test_quality_on_held_out_documents(spark):
     folder, truth = labelled(spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet")))
     got = [r for r in quality.quality_scores(spark, folder).collect() if r.held_out and r.doc_id in truth]
