@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from groovelake.llm.batches import materialise, read_table, slices
 
 WINDOW = 10
+REACH = 100
 BLOCK_WORDS = 500_000
 
 # Bytes of words stay, A-Z in lower case; all other ASCII characters end a word.
@@ -101,13 +102,14 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return [(int(own[0]), int(own[-1]) + length) for own in np.split(starts, cut)]
 
 
-def search(index: DataFrame, items: DataFrame, window: int = WINDOW, reach: int | None = None) -> DataFrame:
+def search(index: DataFrame, items: DataFrame, window: int = WINDOW, reach: int | None = None, near_words: int = 1) -> DataFrame:
     """Find the phrases of ``items`` (item_id, text) in an index.
 
     A phrase is any ``window`` consecutive words of an item, or the whole of a shorter one. Lists of positions are
     intersected from the rarest word of each phrase on. One row per document (by shard and number), item
     and stretch of words covered, from ``start`` to before ``stop``, of kind ``exact``. With ``reach``, rows
-    of kind ``near`` add the places where all words of an item lie within that many words of its rarest one.
+    of kind ``near`` add the places where all words of an item lie within that many words of its rarest one, for items
+    of at least ``near_words`` words.
 
     Items are sent to the tasks in blocks of ``BLOCK_WORDS`` words, which bounds what is broadcast; each
     block is one pass over the index. Items without words match nothing."""
@@ -132,7 +134,7 @@ def search(index: DataFrame, items: DataFrame, window: int = WINDOW, reach: int
                         postings = [lists.get(word, nothing) for word in words]
                         size = min(window, len(words))
                         stretches = [("exact", a, b) for a, b in _runs(_exact(postings, window), size)]
-                        if reach is not None:
+                        if reach is not None and len(words) >= near_words:
                             stretches += [("near", int(a), int(a) + 1) for a in _near(postings, reach, starts)]
                         for kind, start, stop in stretches:
                             doc = int(np.searchsorted(starts, start, side="right")) - 1
@@ -159,26 +161,31 @@ def search(index: DataFrame, items: DataFrame, window: int = WINDOW, reach: int
     return reduce(DataFrame.unionByName, blocks)
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, reach: int = REACH) -> DataFrame:
     """How much of each document occurs in ``items``: doc_id, n_words, n_hit (words inside an occurring
-    phrase), n_items, items_sha256 (of the item ids, sorted as text and comma-joined) and contaminated.
+    phrase), n_items, items_sha256 (of the item ids, sorted as text and comma-joined), contaminated and near_items.
+
+    ``near_items`` lists further items of ``window`` words or more, such as reordered ones: no phrase of theirs occurs, but all
+    their words lie within ``reach`` words of the rarest one. They do not make a document contaminated.
 
     Every row of ``docs`` gets one row, repeated and NULL ids too; a NULL or empty text has no words and no hits.
     Empty tables of documents give no rows, empty tables of items no hits. Other columns are ignored."""
     index = materialise(build_index(docs), "phrase-index")
-    found = materialise(search(index, items, window), "phrase-matches")
+    found = materialise(search(index, items, window, reach, window), "phrase-matches")
     words = (
-        found.select("shard", "doc", F.explode(F.sequence("start", F.col("stop") - 1)).alias("word")).distinct()
+        found.where("kind = 'exact'").select("shard", "doc", F.explode(F.sequence("start", F.col("stop") - 1)).alias("word")).distinct()
         .groupBy("shard", "doc").agg(F.count("*").alias("n_hit"))
     )
-    ids = found.groupBy("shard", "doc").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    of_kind = lambda kind: F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("item_id"))))
+    ids = found.groupBy("shard", "doc").agg(of_kind("exact").alias("items"), of_kind("near").alias("near"))
     listed = index.select("shard", F.posexplode(F.arrays_zip("doc_ids", "doc_words")).alias("doc", "row"))
     hits = F.coalesce(F.col("n_hit"), F.lit(0))
-    item_list = F.coalesce(F.col("items"), F.array().cast("array<string>"))
-    return listed.join(words.join(ids, ["shard", "doc"]), ["shard", "doc"], "left").select(
+    none = F.array().cast("array<string>")
+    item_list = F.coalesce(F.col("items"), none)
+    return listed.join(ids.join(words, ["shard", "doc"], "left"), ["shard", "doc"], "left").select(
         F.col("row.doc_ids").alias("doc_id"), F.col("row.doc_words").cast("bigint").alias("n_words"), hits.alias("n_hit"),
         F.size(item_list).cast("bigint").alias("n_items"), F.sha2(F.array_join(item_list, ","), 256).alias("items_sha256"),
-        (hits > 0).alias("contaminated"))
+        (hits > 0).alias("contaminated"), F.coalesce(F.array_except("near", "items"), none).alias("near_items"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,16 @@ def test_near_matches_stay_within_a_document(spark):
     assert {(r.doc, r.kind) for r in found.collect()} == {(0, "near")}
 
 
+def test_reordered_items_are_near_but_do_not_contaminate(spark):
+    item = "where does the tall grey heron stand when winter rivers freeze over"
+    moved = "when winter rivers freeze over where does the tall grey heron stand"
+    docs = frame(spark, [(1, "so " + moved), (2, item), (3, moved.replace("heron", "stork")), (4, "where " * 200 + moved[6:30]), (5, None)])
+    got = {r.doc_id: r for r in contamination(docs, frame(spark, [("q", item), ("short", "rivers winter")], "item_id string, text string")).collect()}
+    assert {i: (r.contaminated, r.n_items, r.near_items) for i, r in got.items()} == {
+        1: (False, 0, ["q"]), 2: (True, 1, []), 3: (False, 0, []), 4: (False, 0, []), 5: (False, 0, [])}
+    assert contamination(docs.where("doc_id < 0"), frame(spark, [], "item_id string, text string")).count() == 0
+
+
 def test_line_chunks_do_not_depend_on_their_place(spark):
     text = prose(14, 1200)
     rows = [(1, text), (2, "one more\n" + text + "\nlast"), (3, "\n\nalone\n"), (4, "a\n\nb"), (5, ""), (6, None), (7, "x\n" * 9)]
