@@ -56,7 +56,9 @@ def _with_pattern(found: Column) -> Column:
 
 
 def _looked_up(edges: DataFrame, table: DataFrame, key: str, other: str, how: str = "inner") -> DataFrame:
-    """Join ``edges`` with one row per ``key``, the edges of a frequent key spread over ``SALTS`` tasks by their ``other`` end."""
+    """Join ``edges`` with one row per ``key``, the edges of a frequent key spread over ``SALTS`` tasks by their ``other`` end.
+
+    Tables to look up are written before, so that Spark knows their size and sends small ones to the edges."""
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
     return edges.withColumn("salt", F.pmod(F.xxhash64(other), F.lit(SALTS))).join(copies, [key, "salt"], how).drop("salt")
 
@@ -83,15 +85,17 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, min_support: float
         ).select("row", "doc_id", "base", beside(F.col("base"), F.col("candidates"), 4).alias("candidates")), "personal-spans")
     places = found.select("row", F.explode(F.concat("base", "candidates")).alias("span")).where("span.before != ''").select(
         "row", "span", F.xxhash64("span.before").alias("pattern"), F.xxhash64("span.value").alias("value"), (F.col("span.rank") < 4).alias("seed"))
-    edges = materialise(places.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "personal-graph")
+    every = materialise(places.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "personal-graph")
+    # The support of a pattern is at most the number of its values, so most patterns can be left out from the start.
+    sizes = materialise(every.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= min_support), "personal-patterns")
+    edges = materialise(_looked_up(every, sizes, "pattern", "value"), "personal-graph")
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.sum("score").alias("support"), F.avg("score").alias("trust")).where(
-            F.col("support") >= min_support).select("pattern", "trust")
-        values = _looked_up(edges, patterns, "pattern", "value").groupBy("value").agg(F.max("trust").alias("trust"))
-        scored = materialise(_looked_up(edges, values, "value", "pattern", "left").select(
-            "pattern", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))).alias("score")), "personal-graph")
-    # Written first, so that Spark knows how few they are before it would shuffle all candidates.
+        patterns = scored.where("score > 0").groupBy("pattern", "n").agg(F.sum("score").alias("support")).where(
+            F.col("support") >= min_support).select("pattern", (F.col("support") / F.col("n")).alias("trust"))
+        values = _looked_up(edges, materialise(patterns, "personal-patterns"), "pattern", "value").groupBy("value").agg(F.max("trust").alias("trust"))
+        scored = materialise(_looked_up(edges, materialise(values, "personal-values"), "value", "pattern", "left").select(
+            "pattern", "value", "seed", "n", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))).alias("score")), "personal-graph")
     trusted = materialise(scored.where(~F.col("seed") & (F.col("score") >= confidence)).select("value").distinct(), "personal-values")
     added = _looked_up(places.where(~F.col("seed")), trusted, "value", "row").groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("added"))
     return found.join(added, "row", "left").select("doc_id", "base", F.coalesce("added", F.slice("base", 1, 0)).alias("added"))
