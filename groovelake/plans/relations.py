@@ -101,17 +101,18 @@ def artist_discography(spark: SparkSession, run_dir: str) -> DataFrame:
 
 
 def release_artist_resolution(spark: SparkSession, run_dir: str) -> DataFrame:
-    """One artist id for each name credited on a release: the only one of that name, or the only one that also made the release's master."""
+    """One artist id for each name credited on a release: the only one of that name, or the only one that also made the release's master.
+
+    Ids are counted per name, and makers meet a release through its master, so a common name never brings all its ids to each of its releases."""
     cat = Catalogue(spark, run_dir)
     ids = F.transform(F.split("master_artist_ids", ","), lambda x: trim_ws(x))
     makers = cat.masters.where("master_id is not null").select(
         "master_id", F.explode(F.transform(F.filter(ids, lambda x: x.rlike(r"\A[0-9]+\z")), lambda x: x.try_cast("bigint"))).alias("artist_id")).distinct()
-    made = cat.releases.where("release_id is not null and master_id is not null").select("release_id", "master_id").distinct().join(
-        makers, "master_id").select("release_id", "artist_id", F.lit(True).alias("made")).distinct()
     names = W.build_artist_name_map(cat.artists).withColumnRenamed("norm_name", "artist_norm")
-    maker = F.when(F.col("made"), F.col("artist_id"))
-    found = W.build_release_artists(cat.releases).join(names, "artist_norm", "left").join(made, ["release_id", "artist_id"], "left").groupBy(
-        "release_id", "artist_norm").agg(F.count("artist_id").alias("n_candidates"), F.min("artist_id").alias("one"), F.count(maker).alias("makers"), F.min(maker).alias("maker"))
-    n, by_master = F.col("n_candidates"), F.col("makers") == 1
-    return found.select("release_id", "artist_norm", n, F.when(n == 1, F.col("one")).when(by_master, F.col("maker")).alias("artist_id"),
+    made = cat.releases.where("release_id is not null and master_id is not null").select("release_id", "master_id").join(
+        makers.join(names, "artist_id"), "master_id").groupBy("release_id", "artist_norm").agg(F.min("artist_id").alias("maker"), F.max("artist_id").alias("last_maker"))
+    candidates = names.groupBy("artist_norm").agg(F.count(F.lit(1)).alias("n"), F.min("artist_id").alias("one"))
+    found = W.build_release_artists(cat.releases).join(made, ["release_id", "artist_norm"], "left").join(candidates, "artist_norm", "left")
+    n, by_master = F.coalesce("n", F.lit(0)).cast("bigint"), F.col("maker") == F.col("last_maker")
+    return found.select("release_id", "artist_norm", n.alias("n_candidates"), F.when(n == 1, F.col("one")).when(by_master, F.col("maker")).alias("artist_id"),
                         F.when(n == 0, "unknown").when(n == 1, "name").when(by_master, "master").otherwise("ambiguous").alias("method"))
