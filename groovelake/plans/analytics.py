@@ -124,15 +124,23 @@ LIMIT 100
 
 
 def artist_release_counts(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Distinct releases credited to each artist id, matching normalised names."""
+    """Distinct releases credited to each artist id, matching normalised names.
+
+    Releases are counted once per name, not once per id of that name. An id with several names gets the sum of
+    their counts, less the names that stand on a release after another one of the same id."""
     cat = Catalogue(spark, run_dir)
     credits = W.build_release_artists(cat.releases)
-    names = W.build_artist_name_map(cat.artists)
-    return (
-        credits.join(names, credits.artist_norm == names.norm_name)
-        .groupBy("artist_id")
-        .agg(F.count_distinct("release_id").alias("n_releases"))
-    )
+    names = W.build_artist_name_map(cat.artists).withColumnRenamed("norm_name", "artist_norm")
+    per_name = credits.groupBy("artist_norm").agg(F.count(F.lit(1)).alias("n"))
+    total = names.join(per_name, "artist_norm").groupBy("artist_id").agg(F.sum("n").alias("n"))
+
+    several = names.groupBy("artist_id").agg(F.collect_list("artist_norm").alias("names")).where(F.size("names") > 1)
+    first = several.select("artist_id", "names", F.explode("names").alias("first"))
+    pairs = first.select("artist_id", "first", F.explode("names").alias("second")).where("first < second")
+    beside = credits.join(several.select(F.explode("names").alias("artist_norm")).distinct(), "artist_norm", "left_semi")
+    both = beside.withColumnRenamed("artist_norm", "first").join(beside.withColumnRenamed("artist_norm", "second"), "release_id").where("first < second")
+    again = both.join(pairs, ["first", "second"]).select("artist_id", "release_id", "second").distinct().groupBy("artist_id").agg(F.count(F.lit(1)).alias("again"))
+    return total.join(again, "artist_id", "left").select("artist_id", (F.col("n") - F.coalesce("again", F.lit(0))).alias("n_releases"))
 
 
 ARTIST_RELEASE_COUNTS_SQL = f"""

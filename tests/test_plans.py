@@ -85,3 +85,9 @@ def test_resolving_a_common_name_does_not_bring_each_artist_to_each_release(spar
     want |= {(MANY, "common name", MANY, None, "ambiguous"), (MANY, "third", 1, 1, "name"), (MANY, "other", 2, None, "ambiguous"), (MANY + 1, "other", 2, None, "ambiguous")}
     assert {tuple(r) for r in got.collect()} == want
     assert 0 < _most_rows(got) < 10 * MANY
+
+
+def test_counting_a_common_name_does_not_bring_each_artist_to_each_release(spark, scratch_dir):
+    got = analytics.artist_release_counts(spark, _common_name(spark, f"{scratch_dir}/common-name-counted"))
+    assert {tuple(r) for r in got.collect()} == {(i, MANY + 2 if i in (1, 2) else MANY + 1) for i in range(MANY)}
+    assert 0 < _most_rows(got) < 10 * MANY
