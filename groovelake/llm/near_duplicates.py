@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovelake.llm.batches import grouped_order, materialise, read_table, slices
+from groovelake.llm.batches import grouped_order, materialise, read_table, return_memory, slices
 from groovelake.llm.phrases import words_of
 from groovelake.operators.graph import connected_components
 
@@ -20,6 +22,7 @@ BANDS, ROWS = 16, 4
 BINS = 1 << 16
 LIKELY = 0.5
 BLOCK = 1024
+BLOCK_BYTES = 1_500_000
 NEAREST = 4
 CACHED_SHINGLES = 1 << 14
 _LEVELS = 1 << 12
@@ -138,17 +141,17 @@ def _with_class(entries: DataFrame, classes: DataFrame | None) -> DataFrame:
     """Bucket entries with the class of their document; a document without links is its own class."""
     if classes is None:
         return entries.withColumn("class", F.col("id"))
-    return entries.join(classes, "id", "left").select("id", "band", F.coalesce("class", "id").alias("class"))
+    return entries.join(classes, "id", "left").select(*entries.columns, F.coalesce("class", "id").alias("class"))
 
 
-def _tiles(member: DataFrame, marks: DataFrame, turn: int) -> DataFrame:
+def _tiles(member: DataFrame, marks: DataFrame) -> DataFrame:
     """Deal the members of buckets with several classes into tiles of about ``BLOCK``, each member into one tile of its bucket.
 
     Members outside the bucket's largest class are marked as open: they look for a partner."""
     classes = member.groupBy("band", "class").agg(F.count("*").alias("n"))
     dealt = classes.groupBy("band").agg(F.sum("n").alias("members"), F.max(F.struct("n", "class")).alias("main")).where("members > main.n").select(
         "band", F.col("main.class").alias("main"), F.ceil(F.col("members") / BLOCK).alias("tiles"))
-    tile = F.pmod(F.xxhash64("id", "band", F.lit(turn)), F.col("tiles"))
+    tile = F.pmod(F.xxhash64("id", "band"), F.col("tiles"))
     return member.join(dealt, "band").join(marks, "id").groupBy("band", tile.alias("tile")).agg(
         F.collect_list(F.struct("id", "class", "samples", (F.col("class") != F.col("main")).alias("open"))).alias("members")).select("members")
 
@@ -183,6 +186,85 @@ def _nearest(tiles: DataFrame, least: float) -> DataFrame:
         "id", F.explode("best.other").alias("other")).select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
 
 
+def _grid(member: DataFrame, marks: DataFrame) -> DataFrame:
+    """Members of buckets with several classes, dealt into tiles so that any two of different classes meet in one.
+
+    Members outside the bucket's largest class are open. Their blocks are the rows of a grid and blocks of all members its columns; a block
+    has about ``BLOCK`` members or ``BLOCK_BYTES`` of text."""
+    blocks = lambda n, size: F.ceil(F.greatest(F.col(n) / BLOCK, F.col(size) / BLOCK_BYTES, F.lit(1))).cast("int")
+    classes = member.groupBy("band", "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    dealt = classes.groupBy("band").agg(
+        F.sum("n").alias("members"), F.sum("size").alias("bytes"), F.max(F.struct("n", "class", "size")).alias("main")).where("members > main.n").select(
+        "band", F.col("main.class").alias("main"), blocks("members", "bytes").alias("columns"),
+        (F.col("members") - F.col("main.n")).alias("open_members"), (F.col("bytes") - F.col("main.size")).alias("open_bytes")).select(
+        "band", "main", "columns", blocks("open_members", "open_bytes").alias("rows"))
+    own = lambda count: F.pmod(F.xxhash64("id", F.lit(count)), F.col(count)).cast("int")
+    cell = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
+    below = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: cell(row, own("columns")))
+    along = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: cell(own("rows"), column))
+    open_ = F.col("class") != F.col("main")
+    return member.join(dealt, "band").select("id", "band", "class", open_.alias("open"), F.explode(F.when(open_, F.array_union(below, along)).otherwise(below)).alias("cell")).join(
+        marks, "id").groupBy("band", "cell").agg(F.collect_list(F.struct("id", "class", "open", "samples", "bands")).alias("members")).select(
+        "band", "cell.row", "cell.column", "members")
+
+
+def _alike(tiles: DataFrame, least: float) -> DataFrame:
+    """The members of each tile whose samples agree with those of a member of another class in a share of ``least`` or more.
+
+    A pair counts in the first bucket that it shares only."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch.column("members")
+            ends = np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False))
+            ids, classes, open_, samples, bands = members.flatten().flatten()
+            ids, classes, open_ = (c.to_numpy(zero_copy_only=False) for c in (ids, classes, open_))
+            samples = np.frombuffer(b"".join(samples.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+            bands = bands.flatten().to_numpy(zero_copy_only=False).reshape(-1, BANDS)
+            tile, found = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
+            for k, (start, end, band) in enumerate(zip([0, *ends[:-1]], ends, batch.column("band").to_pylist(), strict=True)):
+                tile[start:end] = k
+                seeking = start + np.flatnonzero(open_[start:end])
+                for part in np.split(seeking, range(32, len(seeking), 32)):
+                    alike = (samples[part][:, None] == samples[start:end]).sum(axis=2, dtype=np.uint8)
+                    one, two = np.nonzero((alike >= least * BANDS * ROWS) & (classes[part][:, None] != classes[start:end]))
+                    one, two = part[one], start + two
+                    common = bands[one] == bands[two]
+                    first = bands[one, common.argmax(axis=1)] == band
+                    found[one[first]] = found[two[first]] = True
+            rows = batch.select(["band", "row", "column"]).take(pa.array(tile[found]))
+            yield rows.append_column("id", pa.array(ids[found])).append_column("class", pa.array(classes[found]))
+
+    return tiles.mapInArrow(compare, "band bigint, row int, column int, id bigint, class bigint")
+
+
+def _joining_links(shingles: Shingles, classes: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Compare all texts of different classes; of the links found, those that join classes not joined before."""
+    _, label, size = np.unique(classes, return_inverse=True, return_counts=True)
+    count, links = len(label), []
+    _, code = np.unique(shingles.name, return_inverse=True)
+    begins = np.searchsorted(shingles.text, np.arange(count + 1))
+    total = np.bincount(shingles.text, shingles.weight, count)
+    held, waiting = np.zeros(len(code)), np.ones(count, bool)
+    # The largest class comes last: once only one class is left, nothing remains to compare.
+    for one in np.argsort(size[label], kind="stable"):
+        waiting[one] = False
+        if not (waiting & (label != label[one])).any():
+            if len(np.unique(label[waiting])) < 2:
+                break
+            continue
+        own = slice(begins[one], begins[one + 1])
+        held[code[own]] = shingles.weight[own]
+        shared = np.bincount(shingles.text, np.minimum(shingles.weight, held[code]), count)
+        held[code[own]] = 0
+        near = waiting & (label != label[one]) & (shared >= (similarity - 1e-9) * (total[one] + total - shared))
+        for other in np.flatnonzero(near):
+            if label[other] != label[one]:
+                links.append((one, other))
+                label[label == label[other]] = label[one]
+    return links
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of every row of ``docs`` (doc_id, text): doc_id and class_id, the smallest doc_id of its class.
 
@@ -192,9 +274,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     bucket with probability 0.9998. There each document is first compared with the smallest id, which joins most of a large group
     in one comparison a document. Where a bucket still holds several classes, the documents outside its largest one are compared with those
     of other classes whose samples agree most with theirs, among about ``BLOCK`` members at a time. Then they are compared with the member that has
-    most links so far, which joins groups that are alike through one original only, and once more with the nearest ones. So work and rows grow
-    with the number of documents, not with the pairs of a group. Pairs are compared by their texts, unless fewer than half of their 64
-    samples agree, which happens to a link of 0.8 less than once in ten million.
+    most links so far, which joins groups that are alike through one original only. At last every two members of a bucket that are still in
+    different classes are compared, so no link within a bucket is lost. Only links that join classes leave a task, so rows grow with
+    the number of documents; the comparisons grow with the pairs only in a group of documents that are alike but not linked. Pairs are compared by
+    their texts, unless fewer than half of their 64 samples agree, which happens to a link of 0.8 less than once in ten million.
 
     Texts without words are alone in their class, apart from rows of the same id. Rows with a NULL id
     have a NULL class. An id should have one text; with several, it
@@ -212,8 +295,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                     keys = _mix(keys * _A + samples[:, row::ROWS])
                 keys = _mix(keys + np.arange(BANDS, dtype=np.uint64))
                 short = (samples & np.uint64(255)).astype(np.uint8)
+                size = pc.binary_length(part.column("text")).cast(pa.int64())
                 yield pa.RecordBatch.from_pydict({
-                    "id": part.column("id").take(pa.array(text)), "digest": part.column("digest").take(pa.array(text)),
+                    "id": part.column("id").take(pa.array(text)), "digest": part.column("digest").take(pa.array(text)), "size": size.take(pa.array(text)),
                     "bands": pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
                     "samples": [row.tobytes() for row in short]})
 
@@ -238,11 +322,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                 yield part.select(["id", "other"]).filter(pa.array(shared >= (similarity - 1e-9) * every))
 
     sketches = materialise(known.select("id", "text", F.unhex(F.sha2("text", 256)).alias("digest")).mapInArrow(
-        sketch, "id bigint, digest binary, bands array<bigint>, samples binary"), "sketches")
+        sketch, "id bigint, digest binary, size bigint, bands array<bigint>, samples binary"), "sketches")
     first = sketches.groupBy("digest").agg(F.min("id").alias("first"))
     nodes = sketches.join(first, "digest")
-    distinct = nodes.where("id = first").select("id", "bands", "samples")
-    entries = distinct.select("id", F.explode("bands").alias("band"))
+    distinct = nodes.where("id = first").select("id", "size", "bands", "samples")
+    entries = distinct.select("id", "size", F.explode("bands").alias("band"))
 
     def classes_of(edges: DataFrame) -> DataFrame:
         return materialise(connected_components(edges, "id", "other", names=("id", "class")), "near-classes")
@@ -251,7 +335,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     # A document alone in its buckets has no partner.
     member = materialise(entries.join(leaders, "band"), "near-buckets")
     used = member.select("id").distinct()
-    marks = materialise(distinct.select("id", "samples").join(used, "id").distinct(), "near-marks")
+    marks = materialise(distinct.select("id", "samples", "bands").join(used, "id").distinct(), "near-marks")
     texts = materialise(known.join(used, "id").groupBy("id").agg(F.min("text").alias("text")), "near-texts").alias("texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -262,10 +346,36 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     def with_leaders(pairs: DataFrame) -> DataFrame:
         """Of the leaders that a document meets (id, other), the one whose samples agree most with its own."""
-        marked = pairs.distinct().join(marks, "id").join(marks.select(F.col("id").alias("other"), F.col("samples").alias("other_samples")), "other")
+        marked = pairs.distinct().join(marks.select("id", "samples"), "id").join(marks.select(F.col("id").alias("other"), F.col("samples").alias("other_samples")), "other")
         return marked.mapInArrow(agree, "id bigint, other bigint, alike double").groupBy("id").agg(
             F.max_by("other", F.struct("alike", "other")).alias("other")).select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
 
+    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come tile by tile; the last tile of a batch waits for its other rows."""
+        held = []
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([*held, *([] if batch is None else [batch])]) if held or batch is not None else None
+            if rows is None or rows.num_rows == 0:
+                continue
+            band, row, column = (rows.column(c).to_numpy() for c in ("band", "row", "column"))
+            cuts = np.flatnonzero((band[1:] != band[:-1]) | (row[1:] != row[:-1]) | (column[1:] != column[:-1])) + 1
+            cuts = [0, *cuts.tolist(), *([rows.num_rows] if batch is None else [])]
+            held, found = rows.slice(cuts[-1]).to_batches(), []
+            for start, end in zip(cuts, cuts[1:]):
+                tile = rows.slice(start, end - start)
+                ids = tile.column("id").to_pylist()
+                links = _joining_links(Shingles(tile.column("text").to_pylist(), rarity), tile.column("class").to_numpy(), similarity)
+                found += [sorted((ids[one], ids[other])) for one, other in links]
+            yield pa.RecordBatch.from_pydict({"id": pa.array([f[0] for f in found], pa.int64()), "other": pa.array([f[1] for f in found], pa.int64())})
+            return_memory()
+
+    def all_others(classed: DataFrame) -> DataFrame:
+        """Links that join classes, from all pairs of a bucket that are in different ones."""
+        alike = materialise(_alike(_grid(classed, marks), least), "near-tiles")
+        tile = ["band", "row", "column"]
+        return materialise(alike.join(texts, "id").select(*tile, "id", "class", "text").repartition(*tile).sortWithinPartitions(*tile).mapInArrow(
+            link_tiles, "id bigint, other bigint"), "near-links")
+
     def by_most_linked(classed: DataFrame) -> DataFrame:
         """Members of several classes in a bucket, with the member that has most links."""
         degree = links.select("id").unionByName(links.select(F.col("other").alias("id"))).groupBy("id").agg(F.count("*").alias("degree"))
@@ -278,13 +388,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     if not links.isEmpty():
         classes = classes_of(links)
     least = similarity * LIKELY / SIMILARITY
-    for turn, search in enumerate(("nearest", "most linked", "nearest")):
+    for search in ("nearest", "most linked", "all others"):
         if search == "most linked" and classes is None:
-            break
-        classed = _with_class(member.select("id", "band"), classes)
-        pairs = by_most_linked(classed) if search == "most linked" else _nearest(_tiles(classed, marks, turn), least)
-        pairs = materialise(pairs.join(compared, ["id", "other"], "left_anti"), "near-pairs")
-        found, compared = linked(pairs), compared.unionByName(pairs)
+            continue
+        classed = _with_class(member.select("id", "size", "band"), classes)
+        if search == "all others":
+            found = all_others(classed)
+        else:
+            pairs = by_most_linked(classed) if search == "most linked" else _nearest(_tiles(classed, marks), least)
+            pairs = materialise(pairs.join(compared, ["id", "other"], "left_anti"), "near-pairs")
+            found, compared = linked(pairs), compared.unionByName(pairs)
         if not found.isEmpty():
             links = links.unionByName(found)
             classes = classes_of(links)

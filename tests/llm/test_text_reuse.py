@@ -154,3 +154,16 @@ def test_documents_alike_only_through_a_late_centre_share_a_class(spark):
         rows.append((i, " ".join(words)))
     got = near_duplicate_classes(frame(spark, rows)).collect()
     assert {r.class_id for r in got} == {0}
+
+
+def test_a_linked_pair_among_many_documents_almost_alike_shares_a_class(spark):
+    """Each document has one partner above the threshold and many others just below it, some of which look nearer by their samples."""
+    page = [f"{word}{i}" for i, word in enumerate(prose(41, 1200).split())]
+    rows = []
+    for i in range(80):
+        words = list(page)
+        for place, new in ((2 * i, f"own{i}x"), (2 * i + 1, f"own{i}y"), (160 + i // 2, f"pair{i // 2}")):
+            words[6 * place + 2] = new
+        rows.append((i, " ".join(words)))
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(frame(spark, rows), similarity=0.945).collect()}
+    assert got == {i: i - i % 2 for i in range(80)}
