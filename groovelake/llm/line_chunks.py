@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovelake.llm.batches import materialise, read_table
+from groovelake.llm.batches import looked_up, materialise, read_table
 from groovelake.llm.expressions import let
 
 PRIME = (1 << 31) - 1
@@ -84,13 +84,13 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     ).select(F.struct("doc_id", "words", "chunk.first", "chunk.last").alias("place"), F.xxhash64("chunk.body").alias("hash"), "chunk.body",
              line_pairs(F.concat_ws("\n", "chunk.body", "chunk.seam")).alias("pairs")), "line-chunks")
     repeated = _repeated(chunks)
-    # The hashes alone are small enough to reach the texts in most corpora; where they are not, both joins share one shuffle.
-    candidates = materialise(chunks.select("hash", "place", "body").join(repeated.select("hash"), "hash", "left_semi").join(repeated, "hash"), "repeated-chunks")
+    # Only the bodies of repeated chunks, and a few others, are shuffled.
+    candidates = materialise(looked_up(chunks.select("hash", "place", "body"), repeated, "hash"), "repeated-chunks")
     originals = candidates.where("place <=> kept").groupBy("hash").agg(F.first("body").alias("original"))
     copied = materialise(candidates.where("not place <=> kept").join(originals, "hash").where("body = original").select("place").distinct(), "copied-chunks")
     # Pairs inside a copied chunk also stand in its first occurrence, so only the one that leads out of it is still open.
     place = F.col("place")
-    rest = chunks.select("place", "pairs").join(copied.withColumn("gone", F.lit(True)), "place", "left").select("place", F.explode(F.filter(
+    rest = looked_up(chunks.select("place", "pairs"), copied.withColumn("gone", F.lit(True)), "place", "left").select("place", F.explode(F.filter(
         "pairs", lambda pair: F.col("gone").isNull() | (place["first"] + pair["last"] > place["last"]))).alias("pair"))
     pairs = rest.select(F.struct(
         place["doc_id"].alias("doc_id"), place["words"].alias("words"), (place["first"] + F.col("pair.first")).alias("first"),
@@ -99,7 +99,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     same_text = place["doc_id"].eqNullSafe(kept["doc_id"]) & (place["words"] == kept["words"])
     first = F.when(same_text, F.greatest(place["first"], kept["last"] + 1)).otherwise(place["first"])
     removed = (
-        pairs.join(_repeated(pairs), "hash").where("not place <=> kept").select("place", first.alias("first")).unionByName(copied.select("place", place["first"].alias("first")))
+        looked_up(pairs, _repeated(pairs), "hash").where("not place <=> kept").select("place", first.alias("first")).unionByName(copied.select("place", place["first"].alias("first")))
         .groupBy(place["doc_id"].alias("__doc"), place["words"].alias("__hash"))
         .agg(F.array_sort(F.collect_set(F.struct(place["last"].alias("last"), F.col("first")))).alias("__pairs"))
         .select("__doc", "__hash", _apart(F.col("__pairs")).alias("__cuts"))

@@ -6,6 +6,7 @@ import re
 from corpora import frame, prose
 from pyspark.sql import functions as F
 
+from groovelake.llm.batches import likely_matches, looked_up
 from groovelake.llm.line_chunks import drop_repeated_chunks, line_chunks
 from groovelake.llm.near_duplicates import near_duplicate_classes
 from groovelake.llm.phrases import build_index, contamination, search
@@ -81,6 +82,15 @@ def test_reordered_items_are_near_but_do_not_contaminate(spark):
     assert contamination(docs.where("doc_id < 0"), frame(spark, [], "item_id string, text string")).count() == 0
 
 
+def test_few_rows_without_a_match_reach_a_join(spark):
+    rows, table = spark.range(-3000, 30_000).selectExpr("nullif(id, 7) as k"), spark.range(0, 30_000, 3).selectExpr("id as k", "-id as v")
+    likely = {r.k for r in likely_matches(rows, "k", table).collect()}
+    assert likely >= set(range(0, 30_000, 3)) and len(likely) < 10_100
+    assert {r.k for r in likely_matches(rows, "k", table, "left_anti").collect()} == {*range(-3000, 30_000), None} - {7} - likely
+    assert sorted(looked_up(rows, table, "k").collect()) == [(k, -k) for k in range(0, 30_000, 3)]
+    assert {tuple(r) for r in looked_up(rows, table, "k", "left").collect()} == {tuple(r) for r in rows.join(table, "k", "left").collect()}
+
+
 def test_line_chunks_do_not_depend_on_their_place(spark):
     text = prose(14, 1200)
     rows = [(1, text), (2, "one more\n" + text + "\nlast"), (3, "\n\nalone\n"), (4, "a\n\nb"), (5, ""), (6, None), (7, "x\n" * 9)]
