@@ -24,6 +24,8 @@ END_ID = 2
 POOL_TOKENS = 4_000_000
 STEP_SEQUENCES = 64
 CACHED_WORDS = 600_000
+ENCODED_AT_ONCE = 2_000
+ENCODED_BYTES = 1_000_000
 IDLE_SECONDS = 3
 
 PIECES = (
@@ -52,7 +54,9 @@ class WordEncoder:
         self._forget()
 
     def _plain(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """The ids of each text. The tokenizer's own results are many times their size, so few are held at once."""
+        return [array("I", e.ids).tobytes() for first in range(0, len(texts), ENCODED_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[first:first + ENCODED_AT_ONCE], add_special_tokens=False)]
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
@@ -263,7 +267,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, tiers: Sequence[int] =
 
         held = 0
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ENCODED_BYTES):
                 texts = [text or "" for text in part.column("text").to_pylist()]
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts, end_id), strict=True):
                     pool.append((doc_id, ids))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from groovelake.llm import language, quality
 from groovelake.llm.inner_products import quantised, top_inner_products
-from groovelake.llm.packing import pack_documents, plan_sequences
+from groovelake.llm.packing import ENCODED_AT_ONCE, WordEncoder, pack_documents, plan_sequences
 
 
 def test_packed_pieces_give_back_every_document(spark):
@@ -29,6 +29,20 @@ def test_packed_pieces_give_back_every_document(spark):
         assert sum(p.length for p in own) == own[0].sequence_length and [p.offset for p in own] == [sum(q.length for q in own[:k]) for k in range(len(own))]
 
 
+def test_new_words_reach_the_tokenizer_in_small_portions():
+    encoder, portions = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            portions.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    plain, encoder.tokenizer = encoder.tokenizer, Counted()
+    text = " ".join(f"word{i}" for i in range(2 * ENCODED_AT_ONCE + 1))
+    assert encoder.encode([text], 2)[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
+    assert sum(portions) == 2 * ENCODED_AT_ONCE + 1 and max(portions) <= ENCODED_AT_ONCE
+
+
 def test_planned_sequences_are_full():
     chance = random.Random(3)
     lengths = [chance.choice([1, 7, 300, 512, 513, 2500, 4096, 9001]) for _ in range(500)]
