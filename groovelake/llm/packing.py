@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import os
-from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 from threading import Timer
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ CACHED_WORDS = 600_000
 ENCODED_AT_ONCE = 2_000
 ENCODED_BYTES = 1_000_000
 IDLE_SECONDS = 3
+LETTER_AND_MARK = r"(\pL)([!-/:-@\[-`{-~])"
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -42,69 +42,72 @@ PIECES_ARROW = pa.schema([
 class WordEncoder:
     """Token ids of texts, for tokenizers that lower-case and never join characters across white space.
 
-    Every distinct lower-case word is encoded once and remembered, without a full stop or comma
-    at its end; the memory is emptied when it holds ``CACHED_WORDS`` words."""
+    Every distinct lower-case word is encoded once and remembered, apart from the marks after it; the
+    memory is emptied when it holds ``CACHED_WORDS`` words."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.marks = {mark: self._plain([mark])[0] for mark in ".,"}
+        self.stop = self._plain(["."])[0][0]
         self._forget()
 
-    def _plain(self, texts: list[str]) -> list[bytes]:
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. The tokenizer's own results are many times their size, so few are held at once."""
-        return [array("I", e.ids).tobytes() for first in range(0, len(texts), ENCODED_AT_ONCE)
+        return [np.array(e.ids, np.uint32) for first in range(0, len(texts), ENCODED_AT_ONCE)
                 for e in self.tokenizer.encode_batch_fast(texts[first:first + ENCODED_AT_ONCE], add_special_tokens=False)]
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.stems: dict[str, bytes] = {}
-        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        # A mark right after a letter is a token of its own, so the word before it stands alone.
-        ends = [word[-1] if word[-1] in self.marks and word[-2:-1].isalpha() else "" for word in words]
-        stems = [word[:-1] if end else word for word, end in zip(words, ends, strict=True)]
-        new = list(set(stems).difference(self.stems))
-        self.stems.update(zip(new, self._plain(new), strict=True))
-        encoded = [self.stems[s] + self.marks[e] if e else self.stems[s] for s, e in zip(stems, ends, strict=True)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-        self.counts = np.concatenate([self.counts, counts])
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), np.uint32)])
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
+        # Most words are letters alone. Many of them go through the tokenizer as one text, with a full stop after each:
+        # it is a token of its own there and tells where the ids of a word end.
+        plain, others = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        portions = (plain[first:first + ENCODED_AT_ONCE] for first in range(0, len(plain), ENCODED_AT_ONCE))
+        joined = np.concatenate([self.ids[:0], *(self._plain([". ".join([*portion, ""])])[0] for portion in portions)])
+        stops = np.flatnonzero(joined == self.stop)
+        alone = self._plain(others)
+        self.ids = np.concatenate([self.ids, np.delete(joined, stops), *alone])
+        self.counts = np.concatenate([self.counts, np.diff(stops, prepend=-1) - 1, np.fromiter(map(len, alone), np.int64, len(alone))])
+        self.number.update(zip(plain + others, range(len(self.number), len(self.counts)), strict=True))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and their number for each."""
+        if len(self.number) > CACHED_WORDS:
+            self._forget()
+        if new := [word for word in words if word not in self.number]:
+            self._learn(new)
+        return _picked(self.ids, self.counts, np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)))
 
     @staticmethod
-    def _words(text: str) -> list[str]:
-        """Lower-case words, or the text alone where Python's case, normal form or white space
-        could differ from the tokenizer's."""
+    def _lowered(text: str) -> str | None:
+        """The text in lower case, or None where Python's case, normal form or white space could differ from the tokenizer's."""
         lower = text.lower()
         odd = any(c in text for c in "\x1c\x1d\x1e\x1f\u03a3") or "<|" in text
-        if odd or not (is_normalized("NFC", text) and is_normalized("NFC", lower)):
-            return [text]
-        return lower.split()
+        return None if odd or not (is_normalized("NFC", text) and is_normalized("NFC", lower)) else lower
 
     def encode(self, texts: Sequence[str], end_id: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end_id``."""
-        words = [self._words(text) for text in texts]
-        flat = list(chain.from_iterable(words))
-        if len(self.number) > CACHED_WORDS:
-            self._forget()
-        if new := set(flat).difference(self.number):
-            self._learn(list(new))
-        codes = np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat))
-        counts = self.counts[codes]
-        ends = np.cumsum(counts)
-        ids = self.ids[np.repeat(self.starts[codes] - ends + counts, counts) + np.arange(counts.sum())]
-        cuts = np.concatenate([[0], ends])[np.cumsum([len(of_text) for of_text in words])]
-        out, start = [], 0
-        for stop in cuts:
-            out.append(np.append(ids[start:stop], np.uint32(end_id)))
-            start = stop
-        return out
+        lowered = [self._lowered(text) for text in texts]
+        whole = iter(self._plain([text for text, lower in zip(texts, lowered, strict=True) if lower is None]))
+        # A mark right after a letter is never joined with it, so the word before it stands alone.
+        parted = pc.replace_substring_regex(pa.array([lower or "" for lower in lowered], pa.string()), LETTER_AND_MARK, r"\1 \2")
+        words = pc.utf8_split_whitespace(parted)
+        distinct = words.flatten().dictionary_encode()
+        ids, counts = _picked(*self._encode_words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), distinct.indices.to_numpy())
+        cuts = np.concatenate([[0], np.cumsum(counts)])[words.offsets.to_numpy()]
+        return [np.append(next(whole) if lower is None else ids[start:stop], np.uint32(end_id))
+                for lower, start, stop in zip(lowered, cuts[:-1], cuts[1:], strict=True)]
+
+
+def _picked(ids: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``ids`` holds runs of the lengths ``counts``. Returns the chosen runs, one after the other, and their lengths."""
+    starts, lengths = (np.cumsum(counts) - counts)[chosen], counts[chosen]
+    ends = np.cumsum(lengths)
+    return ids[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())], lengths
 
 
 @lru_cache(maxsize=1)

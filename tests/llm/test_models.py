@@ -43,6 +43,23 @@ def test_new_words_reach_the_tokenizer_in_small_portions():
     assert sum(portions) == 2 * ENCODED_AT_ONCE + 1 and max(portions) <= ENCODED_AT_ONCE
 
 
+def test_new_words_of_letters_share_a_text_for_the_tokenizer():
+    encoder, sent = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    plain, encoder.tokenizer = encoder.tokenizer, Counted()
+    words = sorted(set(prose(7, 3000).split()))
+    texts = [" ".join(words) + " Don't l'été, (x).y... don't!?", "ΑΣ Σίσυφος", " ,a. b\u0301 \n", ""]
+    assert [ids.tolist() for ids in encoder.encode(texts, 2)] == [[*plain.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert len(words) > 1000 and len(sent) < 20
+    # Texts that must go through the tokenizer whole are not remembered.
+    assert not any(" " in word for word in encoder.number)
+
+
 def test_planned_sequences_are_full():
     chance = random.Random(3)
     lengths = [chance.choice([1, 7, 300, 512, 513, 2500, 4096, 9001]) for _ in range(500)]
