@@ -1,9 +1,12 @@
 """Secrets and personal identifiers against plain regular expressions. All values are made up for the tests."""
 
+import random
 import re
+from collections import defaultdict
 
 from corpora import frame
 
+from groovelake.llm import personal_data
 from groovelake.llm.personal_data import find_personal_data
 from groovelake.llm.secrets import find_secrets
 
@@ -87,3 +90,39 @@ def test_a_pattern_that_mostly_introduces_other_words_reveals_nothing(spark):
     rows = [(i, f"see you +1 555 010 {1000 + i} today") for i in range(9)] + [(100 + i, f"see you {'ABCDEFGH'[i]}ville today") for i in range(8)]
     assert not any(r.added for r in find_personal_data(frame(spark, rows)).collect())
     assert find_personal_data(frame(spark, [])).count() == 0
+
+
+def test_scores_spread_as_in_a_plain_loop_and_weak_ones_are_not_followed_to_the_end(spark, monkeypatch):
+    chance, edges = random.Random(11), set()
+    # Made-up addresses and names. Patterns 0 to 5 introduce mostly addresses, the next ones names of these, the last ones anything.
+    for pattern in range(40):
+        group = pattern // 6
+        for _ in range(12 if group < 4 else 40):
+            name = f"N{'abcdefgh'[min(group, 4)]}{'abcdefghijklmnopqrst'[chance.randrange(20)]}" if group < 4 else f"Z{chance.choice('abcdefghij')}{chance.choice('abcdefghij')}"
+            earlier = f"N{'abcdefgh'[max(group - 1, 0)]}{'abcdefghijklmnopqrst'[chance.randrange(20)]}"
+            address = f"10.0.0.{chance.randrange(200)}"
+            edges.add((pattern, address if chance.random() < (0.93, 0.3, 0.02, 0.0, 0.1, 0.1, 0.1)[group] else earlier if chance.random() < 0.9 and group < 4 else name))
+    values_of, patterns_of = defaultdict(set), defaultdict(set)
+    for pattern, value in edges:
+        values_of[pattern].add(value)
+        patterns_of[value].add(pattern)
+    scores = {}
+    for _ in range(3):
+        support = {p: sum(1.0 if v[0] == "1" else scores.get(v, 0.0) for v in vs) for p, vs in values_of.items()}
+        trust = {p: s / len(values_of[p]) for p, s in support.items() if s >= 3}
+        scores = {v: max(trust.get(p, 0.0) for p in ps) for v, ps in patterns_of.items()}
+    want = {v for v, score in scores.items() if score >= 0.7 and v[0] != "1"}
+
+    written, write = [], personal_data.materialise
+
+    def counted(df, purpose):
+        table = write(df, purpose)
+        written.extend([table.count()] if purpose == "personal-values" else [])
+        return table
+
+    monkeypatch.setattr(personal_data, "materialise", counted)
+    rows = [(i, f"the word{p} is {v} today") for i, (p, v) in enumerate(sorted(edges))]
+    got = {s.value for r in find_personal_data(frame(spark, rows), confidence=0.7).collect() for s in r.added}
+    assert got == want and want
+    # More values are trusted in each round, but only those that can still matter are looked up.
+    assert max(written[1:]) < written[0]
