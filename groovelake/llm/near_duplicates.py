@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from groovelake.llm.batches import grouped_order, materialise, read_table, return_memory, slices
 from groovelake.llm.phrases import words_of
 from groovelake.operators.graph import connected_components
+from groovelake.session import shuffles_removed
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -132,8 +133,9 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"bin": np.arange(BINS + 1, dtype=np.int32), "n": total})
 
     counts = np.zeros(BINS + 1)
-    for at, n in docs.select("text").mapInArrow(count, "bin int, n bigint").groupBy("bin").agg(F.sum("n")).collect():
-        counts[at] = n
+    with shuffles_removed(docs.sparkSession):
+        for at, n in docs.select("text").mapInArrow(count, "bin int, n bigint").groupBy("bin").agg(F.sum("n")).collect():
+            counts[at] = n
     return np.log1p(counts[BINS] / np.maximum(counts[:BINS], 1))
 
 

@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groovelake.session import ensure_checkpoint_dir
+from groovelake.session import ensure_checkpoint_dir, shuffles_removed
 
 _BIG, _SMALL = "_big", "_small"
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffles_removed(df.sparkSession):
+        # A query follows the settings from the time when its DataFrame was made.
+        return df.select("*").checkpoint(eager=True)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -43,6 +45,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """True once every node is either a centre, with larger neighbours only, or has one neighbour, which is smaller."""
+    ends = edges.select(F.col(_BIG).alias("_node"), F.lit(1).alias("_smaller")).unionByName(
+        edges.select(F.col(_SMALL).alias("_node"), F.lit(0).alias("_smaller")))
+    between = ends.groupBy("_node").agg(F.sum("_smaller").alias("_smaller"), F.count("*").alias("_all")).where("_smaller > 0 and _all > 1")
+    with shuffles_removed(edges.sparkSession):
+        return not between.take(1)
+
+
 def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200,
                          names=("node", "component", "component_size")) -> DataFrame:
     """Connected components of an undirected graph given as rows of two endpoint columns.
@@ -54,7 +65,8 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200
 
     Uses the alternating large-star / small-star rounds of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (SoCC 2014): each round is two aggregations and two
-    joins, and the edge set converges to one star per component centred on its smallest id.
+    joins, and the edge set converges to one star per component centred on its smallest id. The
+    rounds end as soon as only such stars are left.
     """
     node_name, comp_name, *size_name = names
     clean = edges.select(F.col(a).alias("_a"), F.col(b).alias("_b")).where(
@@ -68,15 +80,10 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200
         .select(F.greatest("_a", "_b").alias(_BIG), F.least("_a", "_b").alias(_SMALL))
         .distinct()
     )
-    size = current.count()
     for _ in range(max_rounds):
-        nxt = _checkpoint(_small_star(_large_star(current)))
-        nxt_size = nxt.count()
-        # Both edge sets are distinct, so equal sizes and no new edge mean equal sets.
-        unchanged = nxt_size == size and nxt.join(current, [_BIG, _SMALL], "left_anti").isEmpty()
-        current, size = nxt, nxt_size
-        if unchanged:
+        if _only_stars(current):
             break
+        current = _checkpoint(_small_star(_large_star(current)))
     else:
         raise RuntimeError("connected components did not converge")
     centre = current.groupBy(F.col(_BIG).alias("_node")).agg(F.min(_SMALL).alias("_c"))
